@@ -35,7 +35,7 @@ def _tables(num_hash_tables: int) -> Column:
 
 def direction_weights(users: DataFrame, num_hash_tables: int, seed: int) -> DataFrame:
     """Integer weights g_t(u) for each user and table: table_no, user_id, g."""
-    return users.select("user_id", _tables(num_hash_tables)).withColumn(
+    return users.select(*users.columns, _tables(num_hash_tables)).withColumn(
         "g", gaussian_weight(seed, F.col("table_no"), F.col("user_id"))
     )
 

@@ -56,17 +56,11 @@ def _chunked(ratings: DataFrame, user_block: int) -> DataFrame:
     )
 
 
-def pair_dots(
-    ratings: DataFrame,
-    user_block: int = DEFAULT_USER_BLOCK,
-    collide: Column | None = None,
-    carry: tuple[str, ...] = (),
-) -> DataFrame:
-    """Per movie pair i < j with a shared rater: ``dot`` and ``shared`` (rater count).
+def pair_join(ratings: DataFrame, user_block: int = DEFAULT_USER_BLOCK, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Co-rating rows: for each user and each two movies i < j they rated, r_i and r_j.
 
-    ``carry`` names per-rating columns copied to both sides as ``<name>_i`` and
-    ``<name>_j``; ``collide`` is a condition on them that a pair must meet (it
-    must depend on the pair only, so filtering before the sum is exact).
+    ``carry`` names per-rating columns copied to both sides as ``<name>_i``
+    and ``<name>_j``. Heavy users are spread over chunk-pair join keys.
     """
     rows = _chunked(ratings.select("user_id", "movie_id", "rating", *carry), user_block)
     all_chunks = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
@@ -86,7 +80,22 @@ def pair_dots(
         F.col("rating").alias("r_j"),
         *[F.col(c).alias(f"{c}_j") for c in carry],
     )
-    joined = left.join(right, ["user_id", "cell_a", "cell_b"]).where(F.col("movie_i") < F.col("movie_j"))
+    return left.join(right, ["user_id", "cell_a", "cell_b"]).where(F.col("movie_i") < F.col("movie_j"))
+
+
+def pair_dots(
+    ratings: DataFrame,
+    user_block: int = DEFAULT_USER_BLOCK,
+    collide: Column | None = None,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Per movie pair i < j with a shared rater: ``dot`` and ``shared`` (rater count).
+
+    ``collide`` is a condition on carried columns that a pair must meet; it
+    must depend on the pair only, so filtering before the sum is exact and
+    saves aggregating pairs that are dropped anyway.
+    """
+    joined = pair_join(ratings, user_block, carry)
     if collide is not None:
         joined = joined.where(collide)
     return joined.groupBy("movie_i", "movie_j").agg(
@@ -155,13 +164,17 @@ def top_k_edges(edges: DataFrame, k: int | None = 100) -> DataFrame:
 
     The rank filter lets Spark cut each group to k rows before the shuffle
     (a group limit), so a movie with very many edges never ships them all.
-    ``k=None`` keeps every edge, still ranked.
+    ``k=None`` keeps every edge without ranking (rank is null), so an uncapped
+    graph never sorts a movie's whole edge list in one task.
     """
+    if k is None:
+        return edges.select("movie_id", F.lit(None).cast("int").alias("rank"), "neighbor_id", "cosine_sim")
     w = Window.partitionBy("movie_id").orderBy(F.col("cosine_sim").desc(), F.col("neighbor_id").asc())
-    ranked = edges.withColumn("rank", F.row_number().over(w))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked.select("movie_id", F.col("rank").cast("int"), "neighbor_id", "cosine_sim")
+    return (
+        edges.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("movie_id", F.col("rank").cast("int"), "neighbor_id", "cosine_sim")
+    )
 
 
 def uncapped_edges(edges: DataFrame) -> DataFrame:

@@ -317,3 +317,14 @@ def predictions_roundtrip(spark: SparkSession, data_dir: str, threshold: float =
     files.write_predictions(scored, f"{split.folder}/out", input_path)
     path = files.write_predictions(scored, f"{split.folder}/out", input_path)
     return files.read_predictions(spark, path)
+
+
+def recommendations(spark: SparkSession, data_dir: str, threshold: float = 1.2, top_k: int = 100,
+                    n: int = 10) -> DataFrame:
+    """Each user's n best unrated movies, scored from the capped graph over all cleaned ratings."""
+    folder = run_folder(spark, "recommend_top_n")
+    history_path = f"{folder}/history"
+    clean_input(spark, data_dir).write.mode("overwrite").parquet(history_path)
+    history = spark.read.parquet(history_path)
+    graph = write_edges(spark, similarity.neighbor_graph(history, threshold, top_k), f"{folder}/edges")
+    return predict.recommend_top_n(history, graph, n)

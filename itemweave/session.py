@@ -32,18 +32,17 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables.
 
-    Falls back to the folder given to ``SparkContext.setCheckpointDir``. Raises
-    when neither is set, because a machine-local folder is not safe on a cluster.
+    ``spark.checkpoint.dir`` when set, else the folder given to
+    ``SparkContext.setCheckpointDir``, else a folder under the SQL warehouse
+    (where Spark already keeps managed tables).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/itemweave-work"
     return root.rstrip("/")
 
 
