@@ -181,7 +181,9 @@ def recommend_top_n(history: DataFrame, graph: DataFrame, n: int = 10) -> DataFr
         .select("user_id", "movie_id", (F.col("_num") / F.col("weight")).alias("score"),
                 F.col("neighbors").alias("evidence"))
     )
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("evidence").desc(),
+    # Scores equal in exact arithmetic can differ in the last bits with the
+    # summation order, so the order compares them at 9 decimal places.
+    w = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), F.col("evidence").desc(),
                                               F.col("movie_id").asc())
     return (
         cand.withColumn("rank", F.row_number().over(w))
