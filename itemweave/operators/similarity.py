@@ -56,6 +56,18 @@ def _chunked(ratings: DataFrame, user_block: int) -> DataFrame:
     )
 
 
+# Movie ids in [0, 2**31) let a pair travel as one long key (i << 32 | j): the
+# pair aggregate then hashes and shuffles one 8-byte key instead of two, which
+# halves its cost. Other ids use the two-column key; results are identical.
+_PACKABLE = 2 ** 31
+
+
+def ids_fit_one_key(ratings: DataFrame) -> bool:
+    """Whether every movie id lies in [0, 2**31), read from one min/max aggregate."""
+    lo, hi = ratings.agg(F.min("movie_id"), F.max("movie_id")).first()
+    return lo is not None and lo >= 0 and hi < _PACKABLE
+
+
 def pair_join(ratings: DataFrame, user_block: int = DEFAULT_USER_BLOCK, carry: tuple[str, ...] = ()) -> DataFrame:
     """Co-rating rows: for each user and each two movies i < j they rated, r_i and r_j.
 
@@ -83,13 +95,27 @@ def pair_join(ratings: DataFrame, user_block: int = DEFAULT_USER_BLOCK, carry: t
     return left.join(right, ["user_id", "cell_a", "cell_b"]).where(F.col("movie_i") < F.col("movie_j"))
 
 
+def sum_by_pair(joined: DataFrame, aggs: list[Column], packed: bool) -> DataFrame:
+    """``groupBy(movie_i, movie_j).agg(*aggs)``, over one packed long key when ``packed``."""
+    if not packed:
+        return joined.groupBy("movie_i", "movie_j").agg(*aggs)
+    key = F.shiftleft(F.col("movie_i"), 32).bitwiseOR(F.col("movie_j")).alias("_pair")
+    grouped = joined.groupBy(key).agg(*aggs)
+    names = [c for c in grouped.columns if c != "_pair"]
+    return grouped.select(
+        F.shiftright(F.col("_pair"), 32).alias("movie_i"),
+        F.col("_pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("movie_j"),
+        *names,
+    )
+
+
 def pair_dots(
     ratings: DataFrame,
     user_block: int = DEFAULT_USER_BLOCK,
     collide: Column | None = None,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Per movie pair i < j with a shared rater: ``dot`` and ``shared`` (rater count).
+    """Per movie pair i < j with a shared rater: ``dot``, the sum of r_i * r_j over shared raters.
 
     ``collide`` is a condition on carried columns that a pair must meet; it
     must depend on the pair only, so filtering before the sum is exact and
@@ -98,10 +124,7 @@ def pair_dots(
     joined = pair_join(ratings, user_block, carry)
     if collide is not None:
         joined = joined.where(collide)
-    return joined.groupBy("movie_i", "movie_j").agg(
-        F.sum(F.col("r_i") * F.col("r_j")).alias("dot"),
-        F.count(F.lit(1)).alias("shared"),
-    )
+    return sum_by_pair(joined, [F.sum(F.col("r_i") * F.col("r_j")).alias("dot")], ids_fit_one_key(ratings))
 
 
 def pair_cosines(dots: DataFrame, norms: DataFrame) -> DataFrame:
@@ -114,7 +137,7 @@ def pair_cosines(dots: DataFrame, norms: DataFrame) -> DataFrame:
         dots.join(ni, "movie_i")
         .join(nj, "movie_j")
         .where((F.col("n2_i") > 0) & (F.col("n2_j") > 0))
-        .select("movie_i", "movie_j", cos.alias("cosine_sim"), "shared")
+        .select("movie_i", "movie_j", cos.alias("cosine_sim"))
         .withColumn("distance", cosine_to_distance(F.col("cosine_sim")))
     )
 
