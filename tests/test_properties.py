@@ -99,7 +99,7 @@ def test_batched_cross_validation_matches_per_fold_runs(spark, clean, tmp_path):
     cfg = LshConfig(bucket_length=2.0, num_hash_tables=2, threshold=1.3)
     cands = [tuning.Candidate(0, 1.35), tuning.Candidate(1, cfg.threshold, cfg.bucket_length, cfg.num_hash_tables)]
     got = {(r.cid, r.fold): (r.covered, r.rmse, r.mae)
-           for r in tuning.score_candidates(spark, folded, cands).collect()}
+           for r in tuning.score_candidates(spark, folded, cands, str(tmp_path / "edges")).collect()}
     for cid, ref in [(0, _per_fold_reference(spark, folded, 1.35)),
                      (1, _per_fold_reference(spark, folded, cfg.threshold, cfg))]:
         for v, (covered, rmse, mae) in ref.items():
