@@ -200,11 +200,6 @@ def top_k_edges(edges: DataFrame, k: int | None = 100) -> DataFrame:
     )
 
 
-def uncapped_edges(edges: DataFrame) -> DataFrame:
-    """Every edge as a neighbour, without ranking (no cap)."""
-    return edges.select("movie_id", "neighbor_id", "cosine_sim")
-
-
 def neighbor_graph(ratings: DataFrame, threshold: float = 1.2, k: int | None = 100,
                    user_block: int = DEFAULT_USER_BLOCK) -> DataFrame:
     """Exact pairs, both directions, capped at k per movie: movie_id, rank, neighbor_id, cosine_sim."""

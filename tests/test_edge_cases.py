@@ -133,6 +133,7 @@ def test_config_keys_use_shortest_decimals(spark):
 
 def test_failed_fold_error_class(spark):
     schema = "store string, config_key string, fold int, finished_at timestamp, error string"
+    # Made-up error texts for the test.
     runs = spark.createDataFrame([("s", "k", 0, _ts(1), "  Py4JJavaError: boom\n\tat x"),
                                   ("s", "k", 1, _ts(1), "no colon here")], schema)
     got = {r.fold: (r.error_line, r.error_class) for r in trials.failed_fold_report(runs).collect()}
