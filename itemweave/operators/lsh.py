@@ -96,16 +96,39 @@ def signatures(buckets: DataFrame) -> DataFrame:
     return buckets.groupBy("movie_id").agg(F.collect_list(code).alias("sig"))
 
 
+def sign_signatures(buckets: DataFrame, num_hash_tables: int) -> DataFrame | None:
+    """Per movie, a one-long signature (bit t set when its table-t bucket is 0), when every bucket is -1 or 0.
+
+    That is the case for any bucket length of 1 or more (a sign hash). Two
+    movies then collide exactly when some bit agrees: ``(a ^ b) & full != full``.
+    Returns None when buckets take other values; use :func:`signatures` then.
+    """
+    if num_hash_tables > 62:
+        return None
+    lo, hi = buckets.agg(F.min("bucket"), F.max("bucket")).first()
+    if lo is None or lo < -1 or hi > 0:
+        return None
+    bit = F.when(F.col("bucket") == 0, F.expr("shiftleft(cast(1 as bigint), table_no)")).otherwise(F.lit(0))
+    return buckets.groupBy("movie_id").agg(F.sum(bit).cast("long").alias("sig"))
+
+
 def lsh_pair_cosines(ratings: DataFrame, buckets: DataFrame,
                      user_block: int = sim.DEFAULT_USER_BLOCK) -> DataFrame:
-    """Colliding pairs with a shared rater, with exact cosine and distance (not yet thresholded)."""
-    with_sig = ratings.join(signatures(buckets), "movie_id")
-    dots = sim.pair_dots(
-        with_sig,
-        user_block,
-        collide=F.arrays_overlap(F.col("sig_i"), F.col("sig_j")),
-        carry=("sig",),
-    )
+    """Colliding pairs with a shared rater, with exact cosine and distance (not yet thresholded).
+
+    Each rating carries its movie's signature into the co-rating join, and
+    the collision test drops non-colliding pairs before they are summed.
+    """
+    tables = buckets.select("table_no").distinct().count()
+    packed = sign_signatures(buckets, tables)
+    if packed is not None:
+        full = F.lit((1 << tables) - 1).cast("long")
+        collide = F.col("sig_i").bitwiseXOR(F.col("sig_j")).bitwiseAND(full) != full
+        sigs = packed
+    else:
+        collide = F.arrays_overlap(F.col("sig_i"), F.col("sig_j"))
+        sigs = signatures(buckets)
+    dots = sim.pair_dots(ratings.join(sigs, "movie_id"), user_block, collide=collide, carry=("sig",))
     return sim.pair_cosines(dots, sim.item_norms(ratings))
 
 
