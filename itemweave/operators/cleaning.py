@@ -135,3 +135,13 @@ def rating_quality_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def _as_metric_rows(one_row: DataFrame, metrics: list[str]) -> DataFrame:
     stack = ", ".join(f"'{m}', cast(`{m}` as bigint)" for m in metrics)
     return one_row.selectExpr(f"stack({len(metrics)}, {stack}) as (metric, row_count)")
+
+
+def select_ratings(df: DataFrame, user: str = "userId", item: str = "movieId", rating: str = "rating",
+                   rated_at: str | None = None) -> DataFrame:
+    """The rating columns of ``df`` under the library's names and types: user_id, movie_id, rating[, rated_at]."""
+    cols = [F.col(user).cast("long").alias("user_id"), F.col(item).cast("long").alias("movie_id"),
+            F.col(rating).cast("double").alias("rating")]
+    if rated_at is not None:
+        cols.append(F.col(rated_at).cast("timestamp").alias("rated_at"))
+    return df.select(*cols)
