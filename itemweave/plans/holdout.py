@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from itemweave.config import LshConfig
+from itemweave.config import LshConfig, min_cosine
 from itemweave.operators import cleaning, lsh, predict, similarity, splits, vectors
 from itemweave.session import run_folder
 from itemweave.sources import files, tables
@@ -283,10 +283,12 @@ def check_quality_gate(gate: DataFrame) -> None:
 
 def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(1.2, 1.3, 1.35, 1.4),
                     top_k: int = 100) -> DataFrame:
-    """Error and coverage per distance threshold on one split, from one set of cosines.
+    """Error and coverage per distance threshold on one split, from one set of cosines and one scoring pass.
 
-    Cosines are computed once at the loosest threshold and written; each
-    threshold filters them, ranks its top k and scores the same test rows.
+    Neighbour lists are ordered by cosine, so a stricter threshold's top-k
+    list is the loosest threshold's top-k list cut at its cosine bound. One
+    ranked graph therefore serves every threshold, and each threshold's
+    weighted mean is a conditional sum over the same evidence rows.
     """
     split = new_split(spark, data_dir, "threshold_sweep")
     loosest = max(thresholds)
@@ -294,16 +296,34 @@ def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(1.2, 1.3, 1.
     similarity.close_pairs(similarity.all_pair_cosines(split.train), loosest).select(
         "movie_i", "movie_j", "cosine_sim").write.mode("overwrite").parquet(path)
     cosines = spark.read.parquet(path)
-    per_threshold = None
-    for t in thresholds:
-        pairs = similarity.close_pairs(cosines, t)
-        graph = write_edges(spark, similarity.top_k_edges(similarity.symmetric_edges(pairs), top_k),
-                            f"{split.folder}/edges_{t}")
-        m = predict.error_metrics(score(split, graph)).select(
-            F.lit(float(t)).alias("threshold"), "covered", "rmse", "mae")
-        per_threshold = m if per_threshold is None else per_threshold.unionByName(m)
-    counts = similarity.pair_counts_by_threshold(cosines, list(thresholds)).select("threshold", "pairs")
-    return per_threshold.join(counts, "threshold").select("threshold", "pairs", "covered", "rmse", "mae")
+    graph = write_edges(spark, similarity.top_k_edges(similarity.symmetric_edges(cosines), top_k),
+                        f"{split.folder}/edges")
+    evidence = predict.target_evidence(split.test, targets_graph(graph, split.test), split.train)
+    ts = [float(t) for t in thresholds]
+    bound = {t: F.lit(min_cosine(t)) for t in ts}
+    ev = evidence.select(
+        "user_id", F.col("target_id").alias("movie_id"), "cosine_sim", "neighbor_rating",
+        F.lit(None).cast("double").alias("actual"))
+    tg = split.test.select("user_id", "movie_id", F.lit(None).cast("double").alias("cosine_sim"),
+                           F.lit(None).cast("double").alias("neighbor_rating"), F.col("rating").alias("actual"))
+    cos, r = F.col("cosine_sim"), F.col("neighbor_rating")
+    per_row = ev.unionByName(tg).groupBy("user_id", "movie_id").agg(
+        F.max("actual").alias("actual"),
+        *[F.sum(F.when(cos > bound[t], cos * r)).alias(f"num{i}") for i, t in enumerate(ts)],
+        *[F.sum(F.when(cos > bound[t], cos)).alias(f"den{i}") for i, t in enumerate(ts)],
+    ).where(F.col("actual").isNotNull())
+    metrics = []
+    for i, _ in enumerate(ts):
+        ok = F.col(f"den{i}") > 0
+        err = F.when(ok, F.col(f"num{i}") / F.col(f"den{i}")).otherwise(F.lit(3.0)) - F.col("actual")
+        metrics += [F.count_if(ok).alias(f"covered{i}"), F.sqrt(F.avg(err * err)).alias(f"rmse{i}"),
+                    F.avg(F.abs(err)).alias(f"mae{i}")]
+    stacked = ", ".join(f"{t!r}D, covered{i}, rmse{i}, mae{i}" for i, t in enumerate(ts))
+    per_threshold = per_row.agg(*metrics).selectExpr(
+        f"stack({len(ts)}, {stacked}) as (threshold, covered, rmse, mae)")
+    counts = similarity.pair_counts_by_threshold(cosines, ts).select("threshold", "pairs")
+    return per_threshold.join(counts, "threshold").select(
+        F.col("threshold").cast("double"), "pairs", F.col("covered").cast("long"), "rmse", "mae")
 
 
 def predictions_roundtrip(spark: SparkSession, data_dir: str, threshold: float = 1.2) -> DataFrame:
