@@ -20,7 +20,7 @@ from itemweave.llm.token_shards import tokenized
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the folder's ``labels``, does not reject."""
-    return keep_good(docs, read_table(spark, data_dir, "labels"))
+    return keep_good(docs, read_table(spark, data_dir, "labels"), Scratch(spark, "quality"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
