@@ -36,6 +36,21 @@ def target_evidence(targets: DataFrame, graph: DataFrame, train: DataFrame) -> D
     )
 
 
+def history_evidence(targets: DataFrame, graph: DataFrame, train: DataFrame) -> DataFrame:
+    """The rows of :func:`target_evidence` for graphs without a neighbour cap.
+
+    Each target meets its own user's training ratings first, and the graph is
+    only looked up for those pairs. A popular movie's whole neighbour list is
+    thus never crossed with all its targets.
+    """
+    t = targets.select("user_id", F.col("movie_id").alias("target_id"))
+    h = train.select("user_id", F.col("movie_id").alias("neighbor_id"), F.col("rating").alias("neighbor_rating"))
+    g = graph.select(F.col("movie_id").alias("target_id"), "neighbor_id", "cosine_sim")
+    return t.join(h, "user_id").join(g, ["target_id", "neighbor_id"]).select(
+        "user_id", "target_id", "neighbor_id", "cosine_sim", "neighbor_rating"
+    )
+
+
 def _weighted(cos, rating):
     return (
         F.sum(cos * rating).alias("_num"),
@@ -160,16 +175,28 @@ def constant_baseline(test: DataFrame, constant: float = DEFAULT_RATING) -> Data
     )
 
 
-def recommend_top_n(history: DataFrame, graph: DataFrame, n: int = 10) -> DataFrame:
+# Ratings of one movie that meet its graph rows under one join key.
+RATERS_PER_KEY = 50_000
+
+
+def recommend_top_n(history: DataFrame, graph: DataFrame, n: int = 10,
+                    raters_per_key: int = RATERS_PER_KEY) -> DataFrame:
     """Each user's n best unrated movies by neighbourhood score: user_id, rank, movie_id, score, evidence.
 
     Each rating (u, j, r) reaches every movie i that keeps j as a neighbour.
     Rated movies enter the same aggregate as markers, so excluding them needs
     no anti-join; the per-user rank filter is cut to n rows before its shuffle.
+    Movies with more than ``raters_per_key`` ratings are split by a hash of the
+    user, and their few graph rows repeated for each part.
     """
-    h = history.select("user_id", F.col("movie_id").alias("neighbor_id"), "rating")
-    reach = graph.select("movie_id", "neighbor_id", "cosine_sim")
-    evidence = h.join(reach, "neighbor_id").select(
+    popular = history.groupBy(F.col("movie_id").alias("neighbor_id")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(raters_per_key)).alias("parts")).where(F.col("parts") > 1)
+    parts = F.coalesce("parts", F.lit(1))
+    h = history.select("user_id", F.col("movie_id").alias("neighbor_id"), "rating").join(
+        popular, "neighbor_id", "left").withColumn("part", F.pmod(F.xxhash64("user_id"), parts))
+    reach = graph.select("movie_id", "neighbor_id", "cosine_sim").join(popular, "neighbor_id", "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    evidence = h.join(reach, ["neighbor_id", "part"]).select(
         "user_id", "movie_id", "cosine_sim", "rating", F.lit(False).alias("rated"))
     rated = history.select("user_id", "movie_id", F.lit(None).cast("double").alias("cosine_sim"),
                            F.lit(None).cast("double").alias("rating"), F.lit(True).alias("rated"))

@@ -147,11 +147,6 @@ def cosine_to_distance(cos: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.lit(2.0) - F.lit(2.0) * cos))
 
 
-def distance_to_cosine(distance: Column) -> Column:
-    """Cosine of unit vectors at this Euclidean distance: 1 - d^2 / 2."""
-    return F.lit(1.0) - distance * distance / F.lit(2.0)
-
-
 def all_pair_cosines(ratings: DataFrame, user_block: int = DEFAULT_USER_BLOCK) -> DataFrame:
     """Every pair i < j with a shared rater, with its exact cosine and distance."""
     return pair_cosines(pair_dots(ratings, user_block), item_norms(ratings))

@@ -55,11 +55,6 @@ def cv_split_sizes(folded: DataFrame, n_validations: int = 5, reserved_fold: int
     )
 
 
-def cv_training(folded: DataFrame, validation_fold: int, reserved_fold: int = 9) -> DataFrame:
-    """Rows of the eight folds other than the validation and reserved folds."""
-    return folded.where(~F.col("fold").isin(validation_fold, reserved_fold))
-
-
 def repartition_ratings(ratings: DataFrame, n: int | None = None) -> DataFrame:
     """Redistribute rows into ``n`` partitions by (user, movie); ``None`` leaves the layout to adaptive execution."""
     return ratings if n is None else ratings.repartition(n, *KEY)

@@ -117,9 +117,13 @@ def targets_graph(graph: DataFrame, test: DataFrame) -> DataFrame:
     return similarity.restrict_to_movies(graph, test.select("movie_id").distinct())
 
 
-def score(split: Split, graph: DataFrame, default_rating: float | None = 3.0) -> DataFrame:
-    """Predict every test row from the graph and training history."""
-    evidence = predict.target_evidence(split.test, targets_graph(graph, split.test), split.train)
+def score(split: Split, graph: DataFrame, default_rating: float | None = 3.0, capped: bool = True) -> DataFrame:
+    """Predict every test row from the graph and training history.
+
+    ``capped`` says whether the graph holds a bounded number of neighbours per movie.
+    """
+    find = predict.target_evidence if capped else predict.history_evidence
+    evidence = find(split.test, targets_graph(graph, split.test), split.train)
     return predict.score_targets(split.test, evidence, default_rating)
 
 
@@ -127,23 +131,27 @@ def holdout_scores(spark: SparkSession, data_dir: str, job: str, cfg: LshConfig,
                    default_rating: float | None = 3.0) -> tuple[Split, DataFrame, DataFrame]:
     split = new_split(spark, data_dir, job, seed=cfg.seed)
     graph = build_graph(spark, split, cfg, method)
-    return split, graph, score(split, graph, default_rating)
+    return split, graph, score(split, graph, default_rating, cfg.top_k is not None)
 
 
 def run_holdout_job(spark: SparkSession, data_dir: str, cfg: LshConfig, method: str = "lsh",
                     job: str = "holdout", log_partitioning: bool = True,
-                    run_log_path: str | None = None, repartitions: str = "spark_choice") -> DataFrame:
+                    results_dir: str | None = None, repartitions: str = "spark_choice") -> DataFrame:
     """The deploy job: predictions CSV, one run-log row, and the predictions read back.
 
+    Both go to ``results_dir`` (default: the run's own folder). Runs that share one
+    overwrite its predictions and add to its run log.
+
     The elapsed time covers graph building, prediction and scoring; the
     predictions are computed once (by the CSV write) and scored from the file.
     """
     split = new_split(spark, data_dir, job, seed=cfg.seed)
+    results = results_dir or split.folder
     start = time.time()
     graph = build_graph(spark, split, cfg, method)
-    scored = score(split, graph, cfg.default_rating)
+    scored = score(split, graph, cfg.default_rating, cfg.top_k is not None)
     input_path = tables.table_path(data_dir, "movie_ratings")
-    path = files.write_predictions(scored, f"{split.folder}/predictions", input_path)
+    path = files.write_predictions(scored, f"{results}/predictions", input_path)
     written = files.read_predictions(spark, path)
     metrics = predict.error_metrics(written).first()
     elapsed = time.time() - start
@@ -162,7 +170,7 @@ def run_holdout_job(spark: SparkSession, data_dir: str, cfg: LshConfig, method:
         record["repartitions"] = repartitions
         schema = files.RUN_LOG
     row = spark.createDataFrame([tuple(record[f.name] for f in schema.fields)], schema)
-    files.append_run_log(spark, row, run_log_path or f"{split.folder}/run_log")
+    files.append_run_log(spark, row, f"{results}/run_log")
     return written
 
 
@@ -170,14 +178,17 @@ def run_holdout_job(spark: SparkSession, data_dir: str, cfg: LshConfig, method:
 DEFAULT = LshConfig()
 
 
-def holdout_lsh(spark: SparkSession, data_dir: str, cfg: LshConfig = DEFAULT) -> DataFrame:
+def holdout_lsh(spark: SparkSession, data_dir: str, cfg: LshConfig = DEFAULT,
+                results_dir: str | None = None) -> DataFrame:
     """Deploy job: LSH graph (2.0, 1 table, 1.2), top 100, 3.0 fallback; CSV and run-log row written."""
-    return run_holdout_job(spark, data_dir, cfg, "lsh", job="holdout_lsh")
+    return run_holdout_job(spark, data_dir, cfg, "lsh", job="holdout_lsh", results_dir=results_dir)
 
 
-def holdout_uncapped(spark: SparkSession, data_dir: str, cfg: LshConfig = DEFAULT.with_(top_k=None)) -> DataFrame:
+def holdout_uncapped(spark: SparkSession, data_dir: str, cfg: LshConfig = DEFAULT.with_(top_k=None),
+                     results_dir: str | None = None) -> DataFrame:
     """Local deploy variant: LSH graph without the neighbour cap; run-log row has no partitioning field."""
-    return run_holdout_job(spark, data_dir, cfg, "lsh", job="holdout_uncapped", log_partitioning=False)
+    return run_holdout_job(spark, data_dir, cfg, "lsh", job="holdout_uncapped", log_partitioning=False,
+                           results_dir=results_dir)
 
 
 PROTOTYPE = LshConfig(bucket_length=1.5, num_hash_tables=3, threshold=1.0, top_k=None, seed=42)
@@ -255,7 +266,7 @@ def restricted_graph_table(spark: SparkSession, data_dir: str, threshold: float
 
 
 def quality_gate(spark: SparkSession, data_dir: str, threshold: float = 1.4) -> DataFrame:
-    """Model against constant 3.0 on covered test rows; raises when the model does not win."""
+    """Model against constant 3.0 on covered test rows; :func:`check_quality_gate` raises when the model does not win."""
     split, graph = _exact_parts(spark, data_dir, "cf_beats_constant", threshold)
     scored = score(split, graph)
     path = f"{split.folder}/scored"

@@ -46,7 +46,9 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_user_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users of the cleaned ratings numbered 0..n-1 in ascending id order."""
-    return vectors.user_dense_index(clean_input(spark, data_dir))
+    path = f"{run_folder(spark, 'user_dense_index')}/users"
+    clean_input(spark, data_dir).select("user_id").distinct().write.mode("overwrite").parquet(path)
+    return vectors.user_dense_index(spark.read.parquet(path))
 
 
 def indexed_training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

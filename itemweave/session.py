@@ -35,13 +35,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
     ``spark.checkpoint.dir`` when set, else the folder given to
-    ``SparkContext.setCheckpointDir``, else a folder under the SQL warehouse
-    (where Spark already keeps managed tables).
+    ``SparkContext.setCheckpointDir``. Without either, a local session uses a
+    folder under its SQL warehouse; on a cluster that could be a folder of one
+    machine, so the job stops with an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/itemweave-work"
     return root.rstrip("/")
 

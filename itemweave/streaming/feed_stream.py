@@ -5,16 +5,16 @@ line) rows, one export file per ``file_name=...`` partition. Two streams read
 that folder:
 
 * **ingest**: parses each micro-batch, quarantines rejected and unaccepted
-  lines, reduces accepted lines to the latest rating per (user, movie) within
-  the batch and writes them as that batch's slice of a keyed table. Reading
-  the table keeps, per key, the latest rating over all slices, so the result
-  is the same whatever the file order or batch sizes, and no state store
-  grows with the number of keys.
+  lines, and merges the accepted ones into a table that holds the latest rating
+  per (user, movie). The table is split into buckets by user, and only buckets
+  that a batch touches are written again. They are first staged in full beside
+  the checkpoint, then swapped in; a run that stops in between repeats the swap.
+  The latest rating wins whatever the file order or batch sizes.
 * **file stats**: per micro-batch, line counts per file by fate; reading sums
   the slices per file.
 
-Both write each batch to ``.../batch_id=<n>`` in overwrite mode. With the
-query's checkpoint, a restart replays an unfinished batch into the same slice
+Quarantine and file stats go to ``.../batch_id=<n>`` in overwrite mode. With
+the query's checkpoint, a restart replays an unfinished batch to the same place
 and never re-reads a finished file, so no file is lost or applied twice.
 """
 
@@ -26,9 +26,14 @@ from pyspark.sql import functions as F
 from itemweave.functions.latest import latest_key
 from itemweave.operators import cleaning
 from itemweave.sources import export_lines
+from itemweave.sources.files import _path_exists, remove_folder
 from itemweave.sources.tables import RATING_LINES
 
 KEYED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
+KEYED_TABLE = "user_id long, movie_id long, rating double, rated_at timestamp, bucket int"
+
+# Parts of the keyed table that are written again as a whole.
+BUCKETS = 16
 
 
 def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -44,42 +49,67 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, movies: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """One micro-batch of the ingest: latest accepted rating per key into the table, the rest quarantined."""
+def merge_keyed_ratings(changes: DataFrame, table_path: str, staged_path: str, buckets: int = BUCKETS) -> None:
+    """Merge ratings into the keyed table, rewriting only the buckets of their users.
+
+    ``staged_path`` must belong to these changes alone: if it holds a finished
+    stage from a stopped run, that stage is swapped in again.
+    """
+    spark = changes.sparkSession
+    staged_before = _path_exists(spark, f"{staged_path}/_SUCCESS")
+    if not staged_before:
+        rows = changes.select(*KEYED_COLUMNS, F.pmod(F.hash("user_id"), F.lit(buckets)).alias("bucket"))
+        if _path_exists(spark, table_path):
+            touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+            rows = spark.read.schema(KEYED_TABLE).parquet(table_path).where(F.col("bucket").isin(touched)).unionByName(rows)
+        cleaning.latest_per_key(
+            rows, ["bucket", "user_id", "movie_id"], ["rating", "rated_at"], latest_key(F.col("rated_at"), F.col("rating"))
+        ).select(*KEYED_COLUMNS, "bucket").write.mode("overwrite").parquet(staged_path)
+    spark.read.schema(KEYED_TABLE).parquet(staged_path).repartition("bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
+    if not staged_before:
+        remove_folder(spark, staged_path)
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, movies: DataFrame, table_path: str, quarantine_path: str,
+                 staged_path: str, buckets: int = BUCKETS) -> None:
+    """One micro-batch of the ingest: accepted lines merged into the keyed table, the rest quarantined."""
     parsed = export_lines.parse_lines(batch)
     in_catalog = cleaning.catalog_ids(movies)
-    flagged = parsed.join(in_catalog, "movie_id", "left")
+    flagged = parsed.join(in_catalog, "movie_id", "left").persist()
     in_range = (F.col("rating") >= 0.5) & (F.col("rating") <= 5.0)
-    accepted = (F.col("status") == "parsed") & F.col("in_catalog").isNotNull() & in_range
+    in_time = F.col("rated_ts") <= export_lines.MAX_SECONDS
+    accepted = (F.col("status") == "parsed") & F.col("in_catalog").isNotNull() & in_range & in_time
     reason = (
         F.when(F.col("status") == "rejected", F.col("reason"))
         .when(F.col("in_catalog").isNull(), "movie_unknown")
-        .otherwise("rating_out_of_range")
+        .when(~in_range, "rating_out_of_range")
+        .otherwise("time_out_of_range")
     )
     flagged.where((F.col("status") != "skipped") & ~F.coalesce(accepted, F.lit(False))).select(
         "file_name", "line_no", reason.alias("reason"), "line"
     ).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
     rows = flagged.where(accepted).withColumn("rated_at", F.timestamp_seconds("rated_ts"))
-    cleaning.latest_per_key(
-        rows, ["user_id", "movie_id"], ["rating", "rated_at"], latest_key(F.col("rated_at"), F.col("rating"))
-    ).select(*KEYED_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    merge_keyed_ratings(rows, table_path, f"{staged_path}/batch_id={batch_id}", buckets)
+    flagged.unpersist()
 
 
 def ingest_rating_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table_path: str,
-                         quarantine_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every file delivered so far into the keyed table; call again after new files arrive."""
+                         quarantine_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                         buckets: int = BUCKETS) -> None:
+    """Process every file delivered so far into the keyed table; call again after new files arrive.
+
+    ``buckets`` must stay the same over the life of a table.
+    """
     def handler(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, movies, table_path, quarantine_path)
+        ingest_batch(batch, batch_id, movies, table_path, quarantine_path, f"{checkpoint}-staged", buckets)
 
     _run(_source(spark, source_dir, max_files_per_trigger), handler, checkpoint)
 
 
 def read_keyed_ratings(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed ratings table: per (user, movie) the latest rating over all written slices."""
-    slices = spark.read.parquet(table_path).select(*KEYED_COLUMNS)
-    return cleaning.latest_per_key(
-        slices, ["user_id", "movie_id"], ["rating", "rated_at"], latest_key(F.col("rated_at"), F.col("rating"))
-    ).select(*KEYED_COLUMNS)
+    """The keyed ratings table: one row per (user, movie), its latest rating."""
+    return spark.read.schema(KEYED_TABLE).parquet(table_path).select(*KEYED_COLUMNS)
 
 
 def stats_batch(batch: DataFrame, batch_id: int, stats_path: str) -> None:
