@@ -51,21 +51,25 @@ def _passages(lines: DataFrame) -> DataFrame:
 
 
 def _beginnings(parents: DataFrame, scratch: Scratch) -> DataFrame:
-    """First message and number of steps to it, for each (node, parent), by doubling the steps in every round."""
-    current = scratch.write(parents.select("node", F.col("parent").alias("top"), F.lit(1).cast("long").alias("depth")), "steps_0")
+    """First message and number of steps to it, for each (node, parent).
+
+    Every round doubles the steps taken, and only messages that have not arrived take part.
+    """
+    replies = parents.select(F.col("node").alias("top"), F.lit(True).alias("open"))
+    current = scratch.write(
+        parents.select("node", F.col("parent").alias("top"), F.lit(1).cast("long").alias("depth"))
+        .join(replies, "top", "left")
+        .select("node", "top", "depth", F.coalesce("open", F.lit(False)).alias("open")),
+        "steps_0",
+    )
     step = 0
-    while True:
-        above = current.select(F.col("node").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        following = scratch.write(
-            current.join(above, "top", "left").select(
-                "node", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")
-            ),
-            f"steps_{step + 1}",
-        )
+    while not current.where("open").isEmpty():
+        above = current.select(F.col("node").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("open").alias("going"))
+        moved = current.where("open").join(above, "top").select("node", F.col("higher").alias("top"), F.col("depth") + F.col("more"), "going")
+        following = scratch.write(current.where("not open").union(moved), f"steps_{step + 1}")
         scratch.remove(f"steps_{step}")
-        current, step = following.drop("moved"), step + 1
-        if following.where("moved").isEmpty():
-            return current
+        current, step = following, step + 1
+    return current.drop("open")
 
 
 def link_quotations(messages: DataFrame, scratch: Scratch) -> DataFrame:
