@@ -13,10 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemweave.llm.store import read_table
+from itemweave.llm.store import Scratch, read_table
 
 #: Texts used for fitting, at most, for each language: those with the smallest hash of their doc_id.
 MAX_PER_LANGUAGE = 500
@@ -124,20 +124,24 @@ def fit_language(texts: list[str], languages: list[str], landmarks: int = LANDMA
     return model._replace(weights=root @ solved)
 
 
-def fit_documents(docs: DataFrame, per_language: int = MAX_PER_LANGUAGE) -> LanguageModel:
-    """Fit on ``docs`` (doc_id, text, lang), with at most ``per_language`` texts of each language.
+def fit_documents(docs: DataFrame, scratch: Scratch, per_language: int = MAX_PER_LANGUAGE) -> LanguageModel:
+    """Fit on ``docs`` (doc_id, text, lang), with at most ``per_language`` documents of each language.
 
-    Rows without a language, and null or blank texts, are passed over.
+    Rows without a doc_id or language, and null or blank texts, are passed over.
     """
-    known = docs.select("doc_id", "text", "lang").where("lang is not null and trim(text) <> ''")
-    order = F.struct(F.xxhash64("doc_id"), F.col("doc_id"), F.xxhash64("text"))
-    languages = [row["lang"] for row in known.select("lang").distinct().collect()]
-    texts, names = [], []
-    for language in sorted(languages):
-        rows = known.where(F.col("lang") == language).orderBy(order).limit(per_language).select("text").collect()
-        texts += [row["text"] for row in rows]
-        names += [language] * len(rows)
-    return fit_language(texts, names)
+    order = Window.partitionBy("language").orderBy(F.xxhash64("chosen_id"), "chosen_id")
+    known = docs.where("doc_id is not null and lang is not null and trim(text) <> ''")
+    # The documents are chosen by their ids alone, so that only the chosen texts travel.
+    chosen = scratch.write(
+        known.select(F.col("doc_id").alias("chosen_id"), F.col("lang").alias("language"))
+        .distinct()
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= per_language),
+        "chosen",
+    )
+    rows = known.join(chosen, (known["doc_id"] == chosen["chosen_id"]) & (known["lang"] == chosen["language"])).select("language", "place", known["text"]).collect()
+    rows.sort()
+    return fit_language([row["text"] for row in rows], [row["language"] for row in rows])
 
 
 def detect_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -159,5 +163,5 @@ def held_out(doc_id: F.Column) -> F.Column:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
-    model = fit_documents(docs.where(~held_out(F.col("doc_id"))))
+    model = fit_documents(docs.where(~held_out(F.col("doc_id"))), Scratch(spark, "language"))
     return detect_language(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

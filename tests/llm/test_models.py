@@ -35,13 +35,13 @@ def test_language_of_held_out_documents(spark, mid_dir):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
-def test_language_of_odd_rows(odd_docs, docs_of):
+def test_language_of_odd_rows(spark, odd_docs, docs_of):
     known = docs_of([(i, text, lang, "s") for i, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr"), ("x", None)] * 5)])
-    model = language.fit_documents(known)
+    model = language.fit_documents(known, Scratch(spark, "test"))
     assert model.languages == ["de", "en"]
     found = {(r.doc_id, r.lang_pred) for r in language.detect_language(odd_docs, model).collect()}
     assert {(1, "und"), (2, "und"), (3, "und"), (9, "und")} <= found and (5, "und") not in found
-    nothing = language.fit_documents(known.limit(0))
+    nothing = language.fit_documents(known.limit(0), Scratch(spark, "test"))
     assert {r.lang_pred for r in language.detect_language(odd_docs, nothing).collect()} == {"und"}
 
 
