@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemweave.llm.store import Scratch, read_table
+from itemweave.llm.store import Scratch, in_share, read_table
 
 #: Texts used for fitting, at most, for each language: those with the smallest hash of their doc_id.
 MAX_PER_LANGUAGE = 500
@@ -132,11 +132,14 @@ def fit_documents(docs: DataFrame, scratch: Scratch, per_language: int = MAX_PER
     order = Window.partitionBy("language").orderBy(F.xxhash64("chosen_id"), "chosen_id")
     known = docs.where("doc_id is not null and lang is not null and trim(text) <> ''")
     # The documents are chosen by their ids alone, so that only the chosen texts travel.
+    ids = scratch.write(known.select(F.col("doc_id").alias("chosen_id"), F.col("lang").alias("language")).distinct(), "ids")
+    totals = scratch.write(ids.groupBy("language").agg(F.count("*").alias("total")), "totals")
     chosen = scratch.write(
-        known.select(F.col("doc_id").alias("chosen_id"), F.col("lang").alias("language"))
-        .distinct()
+        ids.join(totals, "language")
+        .where(in_share("chosen_id", per_language, F.col("total")))
         .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_language),
+        .where(F.col("place") <= per_language)
+        .drop("total"),
         "chosen",
     )
     rows = known.join(chosen, (known["doc_id"] == chosen["chosen_id"]) & (known["lang"] == chosen["language"])).select("language", "place", known["text"]).collect()

@@ -7,7 +7,8 @@ re-read of those files, never a recomputation of the whole lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemweave.session import run_folder
 
@@ -47,3 +48,13 @@ def free_name(frame: DataFrame, stem: str) -> str:
     while stem.lower() in taken:
         stem += "_"
     return stem
+
+
+def in_share(key: str, wanted: int, total: Column) -> Column:
+    """Whether a key is in a hashed share of ``total`` keys that holds about four times the ``wanted`` number.
+
+    Cuts a table down before its first ``wanted`` rows by hash are picked, so that
+    picking them takes no more work for a larger table.
+    """
+    uniform = F.shiftrightunsigned(F.xxhash64(key), 11) * F.lit(2.0**-53)
+    return uniform * total < 4 * wanted + 100
