@@ -9,7 +9,6 @@ overlaps within a rule.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
