@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from fractions import Fraction
 
 # Largest distance threshold the pair search accepts. Beyond sqrt(2) every
 # pair of rated movies qualifies (cosine 0 passes), which is an all-pairs
@@ -32,8 +33,14 @@ class LshConfig:
 
 
 def min_cosine(threshold: float) -> float:
-    """Cosine bound equivalent to a distance threshold between unit vectors."""
-    return 1.0 - threshold * threshold / 2.0
+    """Cosine bound equivalent to a distance threshold between unit vectors.
+
+    ``1 - threshold**2 / 2`` for the threshold as written in decimals, rounded as
+    :func:`itemweave.operators.similarity.cosine` rounds a pair's cosine. A pair
+    exactly at the threshold therefore equals the bound and does not exceed it.
+    """
+    bound = max(1 - Fraction(repr(float(threshold))) ** 2 / 2, Fraction(0))
+    return math.sqrt(float(bound * bound))
 
 
 def check_threshold(threshold: float) -> None:

@@ -62,15 +62,12 @@ def lsh_directions(user_index: DataFrame, num_hash_tables: int = 1, seed: int =
     )
 
 
-def lsh_item_buckets(ratings: DataFrame, bucket_length: float = 2.0, num_hash_tables: int = 1,
-                     seed: int = 42) -> DataFrame:
-    """Per (movie, table): bucket = floor(x_i . g_t / bucket_length).
+def item_projections(ratings: DataFrame, num_hash_tables: int = 1, seed: int = 42) -> DataFrame:
+    """Per (movie, table): ``projection`` = x_i . g_t, of unit vector and unit direction.
 
     One aggregate by (movie, table) with map-side combining; the weights are
     computed in place, so the ratings are never shuffled by user.
     """
-    if bucket_length <= 0:
-        raise ValueError("bucket_length must be positive")
     users = ratings.select("user_id").distinct()
     g2 = direction_norms(users, num_hash_tables, seed)
     proj = (
@@ -81,9 +78,70 @@ def lsh_item_buckets(ratings: DataFrame, bucket_length: float = 2.0, num_hash_ta
     )
     norms = sim.item_norms(ratings).select("movie_id", "norm2")
     unit_proj = F.col("proj") / (F.sqrt("norm2") * F.sqrt("g2"))
-    bucket = F.when(F.col("norm2") > 0, F.floor(unit_proj / F.lit(float(bucket_length)))).otherwise(F.lit(0))
     return proj.join(norms, "movie_id").join(g2, "table_no").select(
-        "movie_id", F.col("table_no").cast("int"), bucket.cast("long").alias("bucket")
+        "movie_id", F.col("table_no").cast("int"),
+        F.when(F.col("norm2") > 0, unit_proj).otherwise(F.lit(0.0)).alias("projection"),
+    )
+
+
+def lsh_item_buckets(ratings: DataFrame, bucket_length: float = 2.0, num_hash_tables: int = 1,
+                     seed: int = 42) -> DataFrame:
+    """Per (movie, table): bucket = floor(x_i . g_t / bucket_length)."""
+    if bucket_length <= 0:
+        raise ValueError("bucket_length must be positive")
+    return item_projections(ratings, num_hash_tables, seed).select(
+        "movie_id", "table_no", F.floor(F.col("projection") / F.lit(float(bucket_length))).cast("long").alias("bucket"))
+
+
+def grid_counts(cosines: DataFrame, projections: DataFrame, bucket_lengths: list[float], num_hash_tables: int,
+                thresholds: list[float]) -> DataFrame:
+    """Pairs that LSH finds for every combination of bucket length, number of tables and threshold.
+
+    ``cosines`` holds the pairs, ``projections`` those of :func:`item_projections`.
+    Bucket lengths are 0.5 or more, so a movie's bucket is one of -2..2 and takes
+    three bits; a movie has one long per bucket length with its buckets in all tables.
+    Two such longs give the first table in which a pair collides. A pair is found
+    with L tables if that is one of the first L, so one count of pairs by threshold
+    and first tables serves the whole grid.
+    """
+    if min(bucket_lengths) < 0.5 or len(bucket_lengths) > 16 or num_hash_tables > 14:
+        raise ValueError("the grid takes up to 16 bucket lengths of 0.5 or more, and up to 14 tables")
+    steps = range(len(bucket_lengths))
+    place = F.col("table_no") * 3
+    codes = projections.groupBy("movie_id").agg(*[
+        F.sum(F.call_function("shiftleft", F.floor(F.col("projection") / F.lit(b)).cast("long") + 2, place)).alias(f"code{n}")
+        for n, b in enumerate(bucket_lengths)])
+    pairs = cosines.select("movie_i", "movie_j", sim.smallest_passing(F.col("cosine_sim"), thresholds).alias("level")).where("level is not null")
+    for side in ("i", "j"):
+        pairs = pairs.join(codes.select(F.col("movie_id").alias(f"movie_{side}"), *[F.col(f"code{n}").alias(f"{side}{n}") for n in steps]), f"movie_{side}")
+    lowest_bits = sum(1 << 3 * t for t in range(num_hash_tables))
+
+    def first_table(n: int) -> Column:
+        differ = F.col(f"i{n}").bitwiseXOR(F.col(f"j{n}"))
+        any_bit = differ.bitwiseOR(F.shiftright(differ, 1)).bitwiseOR(F.shiftright(differ, 2))
+        # A set bit for each table with equal buckets, and one behind the last table.
+        equal = F.bitwise_not(any_bit).bitwiseAND(F.lit(lowest_bits)).bitwiseOR(F.lit(1 << 3 * num_hash_tables))
+        return F.bit_count(equal.bitwiseAND(-equal) - 1) / 3
+
+    packed = F.lit(0).cast("long")
+    for n in steps:
+        packed = packed.bitwiseOR(F.shiftleft(first_table(n).cast("long"), 4 * n))
+    counts = pairs.groupBy("level", packed.alias("firsts")).agg(F.count("*").alias("pairs"))
+    firsts = F.inline(F.array(*[
+        F.struct(F.lit(b).alias("bucket_length"), F.shiftright("firsts", 4 * n).bitwiseAND(F.lit(15)).alias("first"))
+        for n, b in enumerate(bucket_lengths)]))
+    found = counts.select("level", "pairs", firsts).groupBy("bucket_length", "level", "first").agg(F.sum("pairs").alias("pairs"))
+    grid = (
+        cosines.sparkSession.createDataFrame([(b,) for b in bucket_lengths], "length double")
+        .withColumn("num_hash_tables", F.explode(F.sequence(F.lit(1), F.lit(num_hash_tables))))
+        .withColumn("threshold", F.explode(F.array(*map(F.lit, thresholds))))
+    )
+    return (
+        grid.join(found, (F.col("length") == F.col("bucket_length")) & (F.col("level") <= F.col("threshold")), "left")
+        .groupBy(F.col("length").alias("bucket_length"), "num_hash_tables", "threshold")
+        .agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("exact_pairs"),
+             F.coalesce(F.sum(F.when(F.col("first") < F.col("num_hash_tables"), F.col("pairs"))), F.lit(0)).alias("found_pairs"))
+        .withColumn("recall", F.try_divide("found_pairs", "exact_pairs"))
     )
 
 

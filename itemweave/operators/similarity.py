@@ -9,7 +9,8 @@ The dot products come from a self-join of the ratings on the user: the work is
 the sum over users of degree(u)^2 / 2, and only pairs with a shared rater are
 ever produced. Sums are taken before the single division, so with half-star
 ratings they are exact in doubles and a pair's cosine (and hence whether it
-passes a threshold, and how ties rank) never depends on summation order.
+passes a threshold, and how ties rank) never depends on summation order. The
+cosine is the root of its exact square, so pairs with equal cosines tie.
 
 Heavy users are split: a user with n ratings above ``user_block`` is cut into
 c = ceil(n / user_block) chunks by a hash of the movie, and the pair work for
@@ -127,17 +128,24 @@ def pair_dots(
     return sum_by_pair(joined, [F.sum(F.col("r_i") * F.col("r_j")).alias("dot")], ids_fit_one_key(ratings))
 
 
+def cosine(dot: Column, norm2_i: Column, norm2_j: Column) -> Column:
+    """Cosine in [0, 1] from a dot product and two squared lengths; negative products count as 0.
+
+    Dividing the squares first rounds equal cosines of different pairs to the same double.
+    """
+    positive = F.greatest(dot, F.lit(0.0))
+    return F.least(F.sqrt(positive * positive / (norm2_i * norm2_j)), F.lit(1.0))
+
+
 def pair_cosines(dots: DataFrame, norms: DataFrame) -> DataFrame:
     """Adds ``cosine_sim`` (clamped to [0, 1]) and ``distance`` to pair dot products."""
     ni = norms.select(F.col("movie_id").alias("movie_i"), F.col("norm2").alias("n2_i"))
     nj = norms.select(F.col("movie_id").alias("movie_j"), F.col("norm2").alias("n2_j"))
-    cos = F.col("dot") / F.sqrt(F.col("n2_i") * F.col("n2_j"))
-    cos = F.least(F.greatest(cos, F.lit(0.0)), F.lit(1.0))
     return (
         dots.join(ni, "movie_i")
         .join(nj, "movie_j")
         .where((F.col("n2_i") > 0) & (F.col("n2_j") > 0))
-        .select("movie_i", "movie_j", cos.alias("cosine_sim"))
+        .select("movie_i", "movie_j", cosine(F.col("dot"), F.col("n2_i"), F.col("n2_j")).alias("cosine_sim"))
         .withColumn("distance", cosine_to_distance(F.col("cosine_sim")))
     )
 
@@ -206,6 +214,14 @@ def restrict_to_movies(graph: DataFrame, movies: DataFrame) -> DataFrame:
     return graph.join(movies.select("movie_id"), "movie_id", "left_semi")
 
 
+def smallest_passing(cos: Column, thresholds: list[float]) -> Column:
+    """The smallest of the ascending ``thresholds`` that a cosine passes, or null."""
+    passed = F.lit(None).cast("double")
+    for t in reversed(thresholds):
+        passed = F.when(cos > F.lit(min_cosine(t)), F.lit(t)).otherwise(passed)
+    return passed
+
+
 def pair_counts_by_threshold(cosines: DataFrame, thresholds: list[float]) -> DataFrame:
     """Per threshold: pair count and number of movies in at least one pair.
 
@@ -218,18 +234,11 @@ def pair_counts_by_threshold(cosines: DataFrame, thresholds: list[float]) -> Dat
         check_threshold(t)
     bounds = [(t, min_cosine(t)) for t in ts]
 
-    def first_passing(cos: Column) -> Column:
-        expr = None
-        for t, m in bounds:
-            cond = cos > F.lit(m)
-            expr = F.when(cond, F.lit(t)) if expr is None else expr.when(cond, F.lit(t))
-        return expr
-
-    pair_level = cosines.select(first_passing(F.col("cosine_sim")).alias("t")).where(
+    pair_level = cosines.select(smallest_passing(F.col("cosine_sim"), ts).alias("t")).where(
         F.col("t").isNotNull()).groupBy("t").agg(F.count(F.lit(1)).alias("n"))
     best = symmetric_edges(cosines.select("movie_i", "movie_j", "cosine_sim")).groupBy("movie_id").agg(
         F.max("cosine_sim").alias("best"))
-    movie_level = best.select(first_passing(F.col("best")).alias("t")).where(
+    movie_level = best.select(smallest_passing(F.col("best"), ts).alias("t")).where(
         F.col("t").isNotNull()).groupBy("t").agg(F.count(F.lit(1)).alias("m"))
     spark = cosines.sparkSession
     spine = spark.createDataFrame([(t, m) for t, m in bounds], "threshold double, min_cosine double")

@@ -10,9 +10,10 @@ from them, not from the raw input.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,15 +148,31 @@ def run_holdout_job(spark: SparkSession, data_dir: str, cfg: LshConfig, method:
     """
     split = new_split(spark, data_dir, job, seed=cfg.seed)
     results = results_dir or split.folder
+    written, record = _logged_run(spark, split, tables.table_path(data_dir, "movie_ratings"), cfg, method, results)
+    schema = files.RUN_LOG if log_partitioning else files.RUN_LOG_LOCAL
+    _append_record(spark, record | {"repartitions": repartitions}, f"{results}/run_log", schema)
+    return written
+
+
+def _append_record(spark: SparkSession, record: dict, path: str, schema: T.StructType) -> None:
+    row = spark.createDataFrame([tuple(record[f.name] for f in schema.fields)], schema)
+    files.append_run_log(spark, row, path, schema)
+
+
+def _logged_run(spark: SparkSession, split: Split, input_path: str, cfg: LshConfig, method: str,
+                results: str) -> tuple[DataFrame, dict]:
+    """Build the graph, write the predictions to ``results``; returns them read back, and the run's log record."""
     start = time.time()
     graph = build_graph(spark, split, cfg, method)
-    scored = score(split, graph, cfg.default_rating, cfg.top_k is not None)
-    input_path = tables.table_path(data_dir, "movie_ratings")
+    rows = Observation()
+    scored = score(split, graph, cfg.default_rating, cfg.top_k is not None).observe(
+        rows, F.count("*").alias("test_rows"), F.count_if("is_fallback").alias("fallback_rows"))
     path = files.write_predictions(scored, f"{results}/predictions", input_path)
     written = files.read_predictions(spark, path)
     metrics = predict.error_metrics(written).first()
     elapsed = time.time() - start
-    record = {
+    return written, {
+        **rows.get,
         "input_file": input_path,
         "elapsed_s": float(elapsed),
         "rmse": metrics["rmse"],
@@ -165,13 +182,6 @@ def run_holdout_job(spark: SparkSession, data_dir: str, cfg: LshConfig, method:
         "threshold": float(cfg.threshold),
         "run_stamp": time.strftime("%Y%m%d_%H%M%S", time.gmtime(start)),
     }
-    schema = files.RUN_LOG_LOCAL
-    if log_partitioning:
-        record["repartitions"] = repartitions
-        schema = files.RUN_LOG
-    row = spark.createDataFrame([tuple(record[f.name] for f in schema.fields)], schema)
-    files.append_run_log(spark, row, f"{results}/run_log")
-    return written
 
 
 # Threshold at which every shipped job defaults: a distance, cosine > 0.28.
@@ -184,6 +194,28 @@ def holdout_lsh(spark: SparkSession, data_dir: str, cfg: LshConfig = DEFAULT,
     return run_holdout_job(spark, data_dir, cfg, "lsh", job="holdout_lsh", results_dir=results_dir)
 
 
+PARTITION_SETTINGS = (1, 2, 4, 8, 16, None)
+
+
+def compare_partitions(spark: SparkSession, data_dir: str, results_dir: str | None = None,
+                       settings=PARTITION_SETTINGS, cfg: LshConfig = DEFAULT) -> DataFrame:
+    """Run the deploy job once per number of partitions (None: Spark's choice), to compare accuracy and time.
+
+    All runs score the same written split. They share ``results_dir``: each overwrites
+    the predictions there and adds a row to ``partition_log``. Returns this call's rows.
+    """
+    split = new_split(spark, data_dir, "compare_partitions", seed=cfg.seed)
+    results = results_dir or split.folder
+    call_id = uuid.uuid4().hex
+    for n in settings:
+        name = "spark_choice" if n is None else str(n)
+        spread = Split(f"{split.folder}/{name}", splits.repartition_ratings(split.all_rows, n))
+        _, record = _logged_run(spark, spread, tables.table_path(data_dir, "movie_ratings"), cfg, "lsh", results)
+        _append_record(spark, record | {"repartitions": name, "call_id": call_id}, f"{results}/partition_log", files.PARTITION_LOG)
+    log = files.read_run_log(spark, f"{results}/partition_log", schema=files.PARTITION_LOG)
+    return log.where(F.col("call_id") == call_id).select("repartitions", "test_rows", "fallback_rows", "rmse", "mae", "elapsed_s")
+
+
 def holdout_uncapped(spark: SparkSession, data_dir: str, cfg: LshConfig = DEFAULT.with_(top_k=None),
                      results_dir: str | None = None) -> DataFrame:
     """Local deploy variant: LSH graph without the neighbour cap; run-log row has no partitioning field."""

@@ -13,6 +13,7 @@ co-rated movies on one machine and is only meant for small test tables.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 
 def _d(x: float) -> str:
@@ -21,7 +22,8 @@ def _d(x: float) -> str:
 
 
 def _min_cos(t: float) -> str:
-    return _d(1.0 - t * t / 2.0)
+    """1 - t^2 / 2, rounded like the cosines: as the root of its square."""
+    return _d(math.sqrt(float((1 - Fraction(str(t)) ** 2 / 2) ** 2)))
 
 
 # ---------------------------------------------------------------- shared CTEs
@@ -79,7 +81,7 @@ def _pairs(src: str, name: str) -> str:
   GROUP BY 1, 2),
 {name} AS (
   SELECT d.movie_i, d.movie_j,
-         least(greatest(d.dot / sqrt(ni.n2 * nj.n2), {_d(0)}), {_d(1)}) AS cosine_sim
+         least(sqrt(d.dot * d.dot / (ni.n2 * nj.n2)), {_d(1)}) AS cosine_sim
   FROM {name}_dots d JOIN {name}_norms ni ON ni.movie_id = d.movie_i
                      JOIN {name}_norms nj ON nj.movie_id = d.movie_j
   WHERE ni.n2 > 0 AND nj.n2 > 0)"""
@@ -112,13 +114,13 @@ def _lsh(src: str, name: str, bucket_length: float, tables: int, seed: int = 42)
         CROSS JOIN (SELECT range::INTEGER AS table_no FROM range({tables})) t)),
 {name}_g2 AS (SELECT table_no, sum(g::DOUBLE * g::DOUBLE) AS g2 FROM {name}_w GROUP BY 1),
 {name}_n2 AS (SELECT movie_id, sum(rating * rating) AS n2 FROM {src} GROUP BY 1),
-{name} AS (
+{name}_projected AS (
   SELECT p.movie_id, p.table_no,
-         CASE WHEN n.n2 > 0 THEN floor(p.proj / (sqrt(n.n2) * sqrt(g.g2)) / {_d(bucket_length)}) ELSE 0 END::BIGINT
-           AS bucket
+         CASE WHEN n.n2 > 0 THEN p.proj / (sqrt(n.n2) * sqrt(g.g2)) ELSE {_d(0)} END AS projection
   FROM (SELECT r.movie_id, w.table_no, sum(r.rating * w.g) AS proj
         FROM {src} r JOIN {name}_w w ON w.user_id = r.user_id GROUP BY 1, 2) p
-  JOIN {name}_n2 n ON n.movie_id = p.movie_id JOIN {name}_g2 g ON g.table_no = p.table_no)"""
+  JOIN {name}_n2 n ON n.movie_id = p.movie_id JOIN {name}_g2 g ON g.table_no = p.table_no),
+{name} AS (SELECT movie_id, table_no, floor(projection / {_d(bucket_length)})::BIGINT AS bucket FROM {name}_projected)"""
 
 
 def _colliding(pairs: str, buckets: str, name: str) -> str:
@@ -272,6 +274,23 @@ SELECT {_d(2.0)} AS bucket_length, 1::INTEGER AS num_hash_tables, {_d(1.2)} AS t
        CASE WHEN (SELECT count(*) FROM close) > 0
             THEN (SELECT count(*) FROM found)::DOUBLE / (SELECT count(*) FROM close)::DOUBLE END AS recall"""
 
+LSH_THRESHOLD_GRID = "WITH " + CLEAN + "," + _pairs("clean", "all_pairs") + "," + _lsh("clean", "buckets", 2.0, 9) + """,
+lengths AS (SELECT range / 10::DOUBLE AS bucket_length FROM range(5, 21)),
+thresholds AS (SELECT * FROM (VALUES """ + ", ".join(f"({_d(n / 10)}, {_min_cos(n / 10)})" for n in range(1, 15)) + """) v(threshold, bound)),
+met AS (
+  SELECT p.cosine_sim, b.bucket_length,
+         min(i.table_no) FILTER (floor(i.projection / b.bucket_length) = floor(j.projection / b.bucket_length)) AS first_table
+  FROM all_pairs p JOIN buckets_projected i ON i.movie_id = p.movie_i
+  JOIN buckets_projected j ON j.movie_id = p.movie_j AND j.table_no = i.table_no CROSS JOIN lengths b
+  GROUP BY p.movie_i, p.movie_j, p.cosine_sim, b.bucket_length),
+counted AS (
+  SELECT b.bucket_length, l.range::INTEGER AS num_hash_tables, t.threshold, count(m.cosine_sim)::BIGINT AS exact_pairs,
+         count(m.cosine_sim) FILTER (m.first_table < l.range)::BIGINT AS found_pairs
+  FROM lengths b CROSS JOIN range(1, 10) l CROSS JOIN thresholds t
+  LEFT JOIN met m ON m.bucket_length = b.bucket_length AND m.cosine_sim > t.bound
+  GROUP BY 1, 2, 3)
+SELECT *, found_pairs::DOUBLE / nullif(exact_pairs, 0) AS recall FROM counted"""
+
 SIMILAR_MOVIES_LSH = "WITH " + CLEAN + "," + _pairs("clean", "all_pairs") + f""",
 close AS (SELECT * FROM all_pairs WHERE cosine_sim > {_min_cos(1.2)}),""" + _lsh("clean", "buckets", 2.0, 1) + \
     "," + _colliding("close", "buckets", "found") + "," + _graph("found", "graph") + """
@@ -375,7 +394,7 @@ tr AS (SELECT v.v, f.* FROM folded f CROSS JOIN vfolds v WHERE f.fold NOT IN (v.
 norms AS (SELECT v, movie_id, sum(rating * rating) AS n2 FROM tr GROUP BY 1, 2),
 dots AS (SELECT a.v, a.movie_id AS movie_i, b.movie_id AS movie_j, sum(a.rating * b.rating) AS dot
          FROM tr a JOIN tr b ON a.v = b.v AND a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY 1, 2, 3),
-cos AS (SELECT d.v, d.movie_i, d.movie_j, least(d.dot / sqrt(ni.n2 * nj.n2), {_d(1)}) AS cosine_sim
+cos AS (SELECT d.v, d.movie_i, d.movie_j, least(sqrt(d.dot * d.dot / (ni.n2 * nj.n2)), {_d(1)}) AS cosine_sim
         FROM dots d JOIN norms ni ON ni.v = d.v AND ni.movie_id = d.movie_i
                     JOIN norms nj ON nj.v = d.v AND nj.movie_id = d.movie_j),
 ts AS (SELECT * FROM (VALUES {", ".join(f"({_d(t)}, {_min_cos(t)})" for t in (1.3, 1.35, 1.4))}) x(threshold, mc)),
@@ -402,6 +421,22 @@ SELECT threshold, NULL::INTEGER, sum(covered)::BIGINT, avg(rmse), avg(mae) FROM
 
 # ---------------------------------------------------------------- export lines
 
+def _final_test_part(bucket_length: float, tables: int, t: float) -> str:
+    return "SELECT * FROM (WITH " + FOLDS + """,
+train AS (SELECT user_id, movie_id, rating FROM folded WHERE fold <> 9),
+test AS (SELECT user_id, movie_id, rating FROM folded WHERE fold = 9),""" + _pairs("train", "all_pairs") + f""",
+close AS (SELECT * FROM all_pairs WHERE cosine_sim > {_min_cos(t)}),""" + _lsh("train", "buckets", bucket_length, tables) + \
+        "," + _colliding("close", "buckets", "found") + "," + _graph("found", "graph", None) + "," + \
+        _scored("test", "train", "graph") + f"""
+SELECT '({bucket_length}, {tables}, {t})' AS config_key, {_d(bucket_length)} AS bucket_length, {tables} AS num_hash_tables,
+       {_d(t)} AS threshold, count(*)::BIGINT AS test_rows, count_if(is_fallback)::BIGINT AS fallback_rows,
+       sqrt(avg((pred_rating - actual_rating) ^ 2)) AS rmse, avg(abs(pred_rating - actual_rating)) AS mae,
+       sqrt(avg(({_d(3)} - actual_rating) ^ 2)) AS constant_rmse
+FROM scored)"""
+
+
+SHORTLIST_FINAL_TEST = "\nUNION ALL\n".join(_final_test_part(*c) for c in ((0.8, 3, 1.2), (2.0, 1, 1.2), (0.6, 3, 0.9)))
+
 LINES = r"""
 cleaned AS (
   SELECT file_name, line_no, line,
@@ -460,13 +495,23 @@ FROM parsed_lines GROUP BY file_name"""
 INGEST_RATING_STREAM = "WITH " + LINES + """
 SELECT user_id, movie_id, rating, rated_at FROM feed_latest"""
 
-MERGE_FEED_INTO_RATINGS = "WITH " + CLEAN + "," + LINES + """,
+_MERGED = CLEAN + "," + LINES + """,
 cands AS (SELECT user_id, movie_id, rating, rated_at, 'ratings' AS source FROM clean
-          UNION ALL SELECT user_id, movie_id, rating, rated_at, 'feed' FROM feed_latest)
-SELECT user_id, movie_id, rating, rated_at, source FROM (
+          UNION ALL SELECT user_id, movie_id, rating, rated_at, 'feed' FROM feed_latest),
+merged AS (SELECT user_id, movie_id, rating, rated_at, source FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
                                ORDER BY rated_at DESC NULLS LAST, rating DESC, source = 'ratings' DESC) AS rn
-  FROM cands) WHERE rn = 1"""
+  FROM cands) WHERE rn = 1)"""
+
+MERGE_FEED_INTO_RATINGS = "WITH " + _MERGED + "\nSELECT user_id, movie_id, rating, rated_at, source FROM merged"
+
+REFRESH_NEIGHBOR_GRAPH = "WITH " + _MERGED + "," + _pairs("clean", "old_pairs") + "," + _pairs("merged", "new_pairs") + f""",
+old_close AS (SELECT * FROM old_pairs WHERE cosine_sim > {_min_cos(1.2)}),
+new_close AS (SELECT * FROM new_pairs WHERE cosine_sim > {_min_cos(1.2)}),""" + \
+    _graph("old_close", "old_graph") + "," + _graph("new_close", "new_graph") + """
+SELECT movie_id, neighbor_id, o.cosine_sim AS old_cosine, n.cosine_sim AS new_cosine,
+       CASE WHEN o.cosine_sim IS NULL THEN 'added' WHEN n.cosine_sim IS NULL THEN 'dropped' ELSE 'kept' END AS change
+FROM old_graph o FULL JOIN new_graph n USING (movie_id, neighbor_id)"""
 
 PREDICT_FEED_RATINGS = "WITH " + CLEAN + "," + LINES + "," + _pairs("clean", "all_pairs") + f""",
 close AS (SELECT * FROM all_pairs WHERE cosine_sim > {_min_cos(1.2)}),""" + _graph("close", "graph") + "," + \
@@ -676,6 +721,9 @@ REFERENCE_SQL = {
     "pending_configs": PENDING_CONFIGS,
     "failed_fold_report": FAILED_FOLD_REPORT,
     "search_progress": SEARCH_PROGRESS,
+    "lsh_threshold_grid": LSH_THRESHOLD_GRID,
+    "shortlist_final_test": SHORTLIST_FINAL_TEST,
+    "refresh_neighbor_graph": REFRESH_NEIGHBOR_GRAPH,
     "trials_keyed_json_roundtrip": TRIALS_KEYED_JSON_ROUNDTRIP,
 }
 

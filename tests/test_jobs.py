@@ -8,8 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from itemweave.config import LshConfig
-from itemweave.operators import predict, trials
+from itemweave.config import LshConfig, min_cosine
+from itemweave.operators import predict, similarity, trials
 from itemweave.plans import backtest, graphs, holdout, ratings, tuning
 from itemweave.sources import files, tables, trial_store
 from itemweave.streaming import feed_stream
@@ -58,6 +58,27 @@ def test_deploy_jobs_write_one_predictions_folder_and_a_log_row_each(spark, smal
     assert any(math.isclose(row.rmse, rmse) for row in log)
 
 
+def test_partition_settings_change_only_the_time(spark, small_dir, tmp_path):
+    first = holdout.compare_partitions(spark, small_dir, str(tmp_path), settings=(1,), cfg=DENSE).collect()
+    runs = holdout.compare_partitions(spark, small_dir, str(tmp_path), settings=(3, None), cfg=DENSE).collect()
+    assert [r.repartitions for r in first] == ["1"] and {r.repartitions for r in runs} == {"3", "spark_choice"}
+    assert len({(r.test_rows, r.fallback_rows, round(r.rmse, 6), round(r.mae, 6)) for r in first + runs}) == 1
+    assert 0 < runs[0].fallback_rows < runs[0].test_rows
+    assert files.read_run_log(spark, f"{tmp_path}/partition_log", schema=files.PARTITION_LOG).count() == 3
+    (predictions,) = (tmp_path / "predictions").iterdir()
+    assert files.read_predictions(spark, str(predictions)).count() == runs[0].test_rows
+
+
+def test_equal_cosines_tie_and_do_not_pass_their_own_threshold(spark):
+    # 1000 made-up pairs whose cosine is 1/2, from different products and lengths.
+    rows = [(float(k * n), float(2 * k * k), float(2 * n * n)) for k in range(1, 11) for n in range(1, 101)]
+    cosine = similarity.cosine(F.col("dot"), F.col("a"), F.col("b"))
+    (value,) = spark.createDataFrame(rows, "dot double, a double, b double").select(cosine).distinct().collect()
+    assert value[0] == min_cosine(1.0) == 0.5
+    exact = spark.createDataFrame([(7.0 * k, 25.0 * k, 25.0 * k) for k in range(1, 200)], "dot double, a double, b double")
+    assert exact.where(cosine > min_cosine(1.2)).count() == 0
+
+
 def test_prototype_scores_only_covered_rows(spark, small_dir):
     before = _folders(spark, "prototype_eval")
     rows = holdout.prototype_eval(spark, small_dir, DENSE.with_(top_k=None, num_hash_tables=3)).collect()
