@@ -5,16 +5,20 @@ document's score is the sum of the log-probabilities of its tokens (its
 pseudo-likelihood). Fluent text scores higher for its length than shuffled words,
 lists and noise.
 
-Tokens are the commonest words of the corpus; rarer words are told apart by their
-endings. Words are counted over all documents. The network learns from all documents,
-too: each task trains a copy on its own, and the copies are averaged after each round.
+The network's tokens are the commonest words of the corpus, and classes of rarer words
+with similar endings. A rarer word's probability is that of its class times the word's
+share of the class, so every word has its own. Words are counted over all documents. The
+network learns from all documents, too: each task trains a copy on its own, and the
+copies are averaged after each round.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from itemweave.llm.decontaminate import split_words
 from itemweave.llm.store import Scratch, read_table
 
-#: Different tokens: this many common words, and as many endings of other words.
+#: Different tokens: this many common words, and this many classes of other words.
 COMMON_WORDS = 192
 ENDINGS = 64
 #: Tokens seen on either side, and the size of the hidden layer.
@@ -38,24 +42,26 @@ STRIDE = 16
 MAX_COUNTED = 500_000
 #: Rarer words whose token a process remembers.
 MAX_REMEMBERED = 300_000
+#: Words whose counts are sent to the tasks, at most; the counts of rarer ones are joined.
+MAX_SENT = 300_000
 
 
 class Vocabulary(dict):
     """Token number of each word; other words are numbered by their last two bytes when first met."""
 
     def __init__(self, words: list[bytes]) -> None:
-        self._common = {word: number for number, word in enumerate(words)}
-        super().__init__(self._common)
+        self.common = {word: number for number, word in enumerate(words)}
+        super().__init__(self.common)
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > MAX_REMEMBERED:
             self.clear()
-            self.update(self._common)
+            self.update(self.common)
         self[word] = number = COMMON_WORDS + zlib.crc32(word[-2:]) % ENDINGS
         return number
 
     def __reduce__(self) -> tuple:
-        return Vocabulary, ([*self._common],)
+        return Vocabulary, ([*self.common],)
 
     def tokens(self, text: str | None) -> np.ndarray:
         """A whole text as token numbers."""
@@ -158,6 +164,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select(docs["text"].alias("text")).mapInPandas(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+class Shares(NamedTuple):
+    """What each word adds to the log-probability of its token.
+
+    That is log(count) less log(count of its class + 1). New words count as one, so the
+    shares of a class and of a new word in it add up to 1.
+    """
+
+    sent: dict[bytes, float]  # log(count) of frequent words, 0 for those with a token of their own
+    class_sizes: np.ndarray  # log(count + 1) of each class, 0 for tokens that are one word
+
+    def add(self, text: str | None, tokens: np.ndarray) -> tuple[float, list[bytes]]:
+        """The sum over a text, without log(count) of the words that are returned with it."""
+        words = split_words(text)
+        logs = np.fromiter(map(self.sent.get, words, repeat(np.nan)), np.float64, len(words))
+        return np.nansum(logs) - self.class_sizes[tokens].sum(), [words[place] for place in np.flatnonzero(np.isnan(logs))]
+
+
 def _train_round(texts: DataFrame, words: Vocabulary, network: Network, batch: int = 512) -> Network:
     """Train copies of the network on the texts of each task, and average them by the examples they saw."""
 
@@ -183,49 +206,82 @@ def _train_round(texts: DataFrame, words: Vocabulary, network: Network, batch: i
     return network.like(sums["weight"].to_numpy()) if len(sums) else network
 
 
-def fit_network(docs: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> tuple[Vocabulary, Network]:
+def _token_counts(counts: DataFrame, words: Vocabulary) -> np.ndarray:
+    """How often each token occurs, from the counts of all words."""
+
+    @F.pandas_udf("int")
+    def token(found: pd.Series) -> pd.Series:
+        return found.map(lambda word: words[bytes(word)]).astype("int32")
+
+    frequency = np.zeros(_SIZE)
+    for row in counts.groupBy(token("word").alias("token")).agg(F.sum("count").alias("count")).collect():
+        frequency[row["token"]] = row["count"]
+    return frequency
+
+
+def _word_shares(counts: DataFrame, words: Vocabulary) -> tuple[Shares, DataFrame]:
+    """The shares that are sent to the tasks, and (word, log_count) of the other words that occur more than once."""
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = F.col("count") * MAX_SENT >= total
+    sent = {bytes(row["word"]): math.log(row["count"]) for row in counts.where(frequent).toLocalIterator()}
+    sizes = np.log1p(_token_counts(counts, words))
+    sizes[:COMMON_WORDS] = 0
+    rest = counts.where(~frequent & (F.col("count") > 1)).select("word", F.log("count").alias("log_count"))
+    return Shares(sent | dict.fromkeys(words.common, 0.0), sizes), rest
+
+
+def fit_network(docs: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> tuple[Vocabulary, Network, DataFrame]:
     """Count the words of ``docs`` (text) and train a network on all of them.
 
-    Without any words, all tokens are equally likely.
+    The word counts (word, count) are returned, too. Without any words, all tokens are
+    equally likely.
     """
     counts = scratch.write(count_words(docs), "words")
     top = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()
     words = Vocabulary([bytes(row["word"]) for row in top])
-    other = counts.agg(F.sum("count")).first()[0] or 0
-    frequency = np.full(_SIZE, max(other - sum(row["count"] for row in top), 0) / ENDINGS)
-    frequency[:COMMON_WORDS] = 0
-    frequency[: len(top)] = [row["count"] for row in top]
-    network = Network.start(frequency)
+    network = Network.start(_token_counts(counts, words))
     for _ in range(rounds):
         network = _train_round(docs.select(docs["text"].alias("text")), words, network)
-    return words, network
+    return words, network, counts
 
 
-def score_documents(docs: DataFrame, words: Vocabulary, network: Network) -> DataFrame:
+def score_documents(docs: DataFrame, words: Vocabulary, network: Network, counts: DataFrame, scratch: Scratch) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_tokens, log_likelihood and its mean for each token.
 
-    Null texts and those without words have 0 tokens, a sum of 0 and a null mean.
+    ``counts`` has the words (word, count) that the network has learned from. Null texts
+    and those without words have 0 tokens, a sum of 0 and a null mean.
     """
+    shares, rest = _word_shares(counts, words)
 
-    @F.pandas_udf("n_tokens long, log_likelihood double")
+    @F.pandas_udf("n_tokens long, sent_part double, others array<binary>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        sizes, sums = [], []
+        sizes, sums, others = [], [], []
         for at in range(0, len(texts), 256):
-            tokens = [words.tokens(text) for text in texts.iloc[at : at + 256]]
+            part = texts.iloc[at : at + 256]
+            tokens = [words.tokens(text) for text in part]
             chances = network.log_chances(*neighbours(tokens)).astype(np.float64)
             size = np.array([len(text) for text in tokens])
             total = np.concatenate([[0.0], np.cumsum(chances)])
             end = np.cumsum(size)
+            added = [shares.add(text, numbers) for text, numbers in zip(part, tokens)]
             sizes.append(size)
-            sums.append(total[end] - total[end - size])
-        return pd.DataFrame({"n_tokens": np.concatenate(sizes), "log_likelihood": np.concatenate(sums)})
+            sums.append(total[end] - total[end - size] + [share for share, _ in added])
+            others += [left for _, left in added]
+        return pd.DataFrame({"n_tokens": np.concatenate(sizes), "sent_part": np.concatenate(sums), "others": others})
 
-    scored = docs.select(docs["doc_id"], score(docs["text"]).alias("found")).select("doc_id", "found.*")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+    scored = scratch.write(
+        docs.select(docs["doc_id"], score(docs["text"]).alias("found")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"),
+        "scored",
+    )
+    joined = scored.select("row", F.explode("others").alias("word")).join(rest, "word").groupBy("row").agg(F.sum("log_count").alias("joined_part"))
+    likelihood = F.col("sent_part") + F.coalesce("joined_part", F.lit(0.0))
+    summed = scored.drop("others").join(joined, "row", "left").select("doc_id", "n_tokens", likelihood.alias("log_likelihood"))
+    return summed.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
     docs = read_table(spark, data_dir, "documents")
-    words, network = fit_network(docs, Scratch(spark, "pseudo_likelihood"))
-    return score_documents(docs, words, network)
+    scratch = Scratch(spark, "pseudo_likelihood")
+    words, network, counts = fit_network(docs, scratch)
+    return score_documents(docs, words, network, counts, scratch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from itemweave.llm import language, pseudo_likelihood, quality
 from itemweave.llm.store import Scratch, read_table
@@ -50,18 +51,30 @@ def test_likelihood_prefers_word_order_it_has_seen(spark, docs_of, scratch):
     cycle = "red green blue white black".split()
     texts = [" ".join(cycle[(start + i) % 5] for i in range(80)) for start in range(5) for _ in range(40)]
     docs = docs_of([*enumerate(texts)])
-    words, network = pseudo_likelihood.fit_network(docs, scratch)
+    words, network, counts = pseudo_likelihood.fit_network(docs, scratch)
     test = docs_of([(1, texts[0]), (2, " ".join(draw.sample(texts[0].split(), 80))), (3, None), (4, "...")])
-    ordered, shuffled, null, empty = pseudo_likelihood.score_documents(test, words, network).orderBy("doc_id").collect()
+    ordered, shuffled, null, empty = pseudo_likelihood.score_documents(test, words, network, counts, scratch).orderBy("doc_id").collect()
     assert ordered.n_tokens == 80 and ordered.log_likelihood > shuffled.log_likelihood + 20
     assert (null.n_tokens, null.log_likelihood, null.mean_log_likelihood) == (0, 0.0, None) == (empty.n_tokens, empty.log_likelihood, empty.mean_log_likelihood)
 
 
 def test_likelihood_is_a_distribution_and_takes_odd_rows(odd_docs, spark):
-    words, network = pseudo_likelihood.fit_network(odd_docs, Scratch(spark, "test"))
+    scratch = Scratch(spark, "test")
+    words, network, counts = pseudo_likelihood.fit_network(odd_docs, scratch)
     size = pseudo_likelihood.COMMON_WORDS + pseudo_likelihood.ENDINGS
     around = np.zeros((size, 2 * pseudo_likelihood.REACH), int)
     assert abs(np.exp(network.log_chances(around, np.arange(size)).astype(float)).sum() - 1) < 1e-3
-    assert pseudo_likelihood.score_documents(odd_docs, words, network).count() == odd_docs.count()
-    words, network = pseudo_likelihood.fit_network(odd_docs.limit(0), Scratch(spark, "test"))
+    assert pseudo_likelihood.score_documents(odd_docs, words, network, counts, scratch).count() == odd_docs.count()
+    words, network, _ = pseudo_likelihood.fit_network(odd_docs.limit(0), Scratch(spark, "test"))
     assert len(words) == 0
+
+
+@pytest.mark.parametrize("sent", [1, 300_000])
+def test_rare_words_have_their_own_likelihood(spark, docs_of, scratch, monkeypatch, sent):
+    monkeypatch.setattr(pseudo_likelihood, "MAX_SENT", sent)
+    common = " ".join(f"w{i}" for i in range(pseudo_likelihood.COMMON_WORDS))
+    docs = docs_of([*enumerate([common] * 30 + ["sailing"] * 20 + ["mooring"] * 2)])
+    words, network, counts = pseudo_likelihood.fit_network(docs, scratch)
+    test = docs_of([(1, "sailing"), (2, "mooring"), (4, "nobodying"), (5, "sailing")])
+    found = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_documents(test, words, network, counts, scratch).collect()}
+    assert np.isclose(found[1] - found[2], np.log(10)) and np.isclose(found[2] - found[4], np.log(2)) and found[5] == found[1]
