@@ -8,8 +8,8 @@ lists and noise.
 The network's tokens are the commonest words of the corpus, and classes of rarer words
 with similar endings. A rarer word's probability is that of its class times the word's
 share of the class, so every word has its own. Words are counted over all documents. The
-network learns from all documents, too: each task trains a copy on its own, and the
-copies are averaged after each round.
+network learns from every token of all documents, too: each task trains a copy on its
+own, and the copies are averaged after each round.
 """
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ ENDINGS = 64
 #: Tokens seen on either side, and the size of the hidden layer.
 REACH = 2
 HIDDEN = 24
-ROUNDS = 2
-#: One token in so many is a training example, in every document; all serve as context.
-STRIDE = 16
+ROUNDS = 1
+#: Texts whose tokens are shuffled together for training.
+SHUFFLED = 1024
 #: Different words that a task counts before it passes them on.
 MAX_COUNTED = 500_000
 #: Rarer words whose token a process remembers.
@@ -106,12 +106,13 @@ class Network(NamedTuple):
     def log_chances(self, around: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Log-probability of each token, given its neighbours."""
         out = np.empty(len(token), np.float32)
-        for at in range(0, len(token), 2048):
-            part = slice(at, at + 2048)
+        ones = np.ones(_SIZE, np.float32)
+        for at in range(0, len(token), 256):
+            part = slice(at, at + 256)
             scores = self.hidden(around[part]) @ self.outputs
             scores += self.bias
             own = scores[np.arange(len(scores)), token[part]]
-            out[part] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            out[part] = own - np.log(np.exp(scores, out=scores) @ ones)
         return out
 
 
@@ -135,14 +136,20 @@ class Trainer:
         """Learn from one batch."""
         inputs, outputs, _ = self.network
         hidden = self.network.hidden(around)
-        error = np.exp(hidden @ outputs + self.network.bias)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(token)), token] -= 1
-        error /= len(token)
+        rows, ones = np.arange(len(token)), np.ones(_SIZE, np.float32)
+        error = hidden @ outputs
+        error += self.network.bias
+        np.exp(error, out=error)
+        error *= (1 / (len(token) * (error @ ones)))[:, None]
+        error[rows, token] -= np.float32(1 / len(token))
         back = (error @ outputs.T) * (1 - hidden * hidden)
-        slopes = [np.zeros_like(inputs), hidden.T @ error, error.sum(axis=0)]
+        slopes = [np.empty_like(inputs), hidden.T @ error, error.sum(axis=0)]
+        # A product with a table of ones sums the rows of each neighbour faster than np.add.at.
+        chosen = np.zeros((_SIZE + 1, len(token)), np.float32)
         for place in range(2 * REACH):
-            np.add.at(slopes[0][place], around[:, place], back)
+            chosen[around[:, place], rows] = 1
+            np.matmul(chosen, back, out=slopes[0][place])
+            chosen[around[:, place], rows] = 0
         for weights, slope, squares in zip(self.network, slopes, self._squares):
             squares += slope * slope
             weights -= self._rate * slope / np.sqrt(squares)
@@ -187,11 +194,12 @@ def _train_round(texts: DataFrame, words: Vocabulary, network: Network, batch: i
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trainer, seen = Trainer(network), 0
         for frame in frames:
-            around, token = neighbours([words.tokens(text) for text in frame["text"]])
-            chosen = np.random.default_rng(len(token)).permutation(np.arange(len(token) % STRIDE, len(token), STRIDE))
-            for at in range(0, len(chosen), batch):
-                trainer.step(around[chosen[at : at + batch]], token[chosen[at : at + batch]])
-            seen += len(chosen)
+            for start in range(0, len(frame), SHUFFLED):
+                around, token = neighbours([words.tokens(text) for text in frame["text"].iloc[start : start + SHUFFLED]])
+                order = np.random.default_rng(len(token)).permutation(len(token))
+                for at in range(0, len(order), batch):
+                    trainer.step(around[order[at : at + batch]], token[order[at : at + batch]])
+                seen += len(order)
         if seen:
             weights = trainer.network.flat().astype(np.float64)
             yield pd.DataFrame({"place": np.arange(len(weights)), "weight": weights * seen, "seen": seen})

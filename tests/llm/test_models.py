@@ -78,3 +78,11 @@ def test_rare_words_have_their_own_likelihood(spark, docs_of, scratch, monkeypat
     test = docs_of([(1, "sailing"), (2, "mooring"), (4, "nobodying"), (5, "sailing")])
     found = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_documents(test, words, network, counts, scratch).collect()}
     assert np.isclose(found[1] - found[2], np.log(10)) and np.isclose(found[2] - found[4], np.log(2)) and found[5] == found[1]
+
+
+def test_likelihood_learns_from_every_token(spark, docs_of, scratch):
+    cycle = " ".join(f"word{i}" for i in range(16))
+    docs = docs_of([(i, " ".join([cycle] * 40)) for i in range(40)]).coalesce(1)
+    words, network, counts = pseudo_likelihood.fit_network(docs, scratch)
+    found = pseudo_likelihood.score_documents(docs.limit(1), words, network, counts, scratch).first()
+    assert found.mean_log_likelihood > np.log(0.5)
