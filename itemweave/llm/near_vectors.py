@@ -4,6 +4,8 @@ In each pass, every vector gets a hash of one bit per random hyperplane (its sid
 of it). Vectors are ordered by hash, bit by bit, and each is compared with the
 next few in that order. Close vectors agree on most bits, so they are neighbours
 in some pass. The pairs that pass the cosine check are united over all passes.
+Large or tightly clustered tables need more passes, so rounds of passes with new
+hyperplanes follow until a whole round joins no groups that were apart.
 
 Windows are bounded, but links are not: within each connected group all pairs are
 then compared, in blocks of bounded size, to count every link. Equal vectors are
@@ -23,6 +25,7 @@ from itemweave.llm.components import connected_components
 from itemweave.llm.store import Scratch, read_table
 
 MIN_COSINE = 0.98
+#: Passes of a round. The search ends when so many in a row have joined nothing new.
 PASSES = 16
 WINDOW = 32
 #: Vectors of a connected group that are compared with each other at once.
@@ -31,9 +34,12 @@ BLOCK = 1024
 BUNDLE = 20_000
 
 
-def projection_hashes(vectors: np.ndarray, passes: int) -> np.ndarray:
-    """One 63-bit hash for each vector and pass; the first hyperplane gives the highest bit."""
-    planes = np.random.default_rng([11, vectors.shape[1]]).standard_normal((vectors.shape[1], passes * 63))
+def projection_hashes(vectors: np.ndarray, passes: int, turn: int = 0) -> np.ndarray:
+    """One 63-bit hash for each vector and pass; the first hyperplane gives the highest bit.
+
+    Each ``turn`` has its own hyperplanes.
+    """
+    planes = np.random.default_rng([11, vectors.shape[1], turn]).standard_normal((vectors.shape[1], passes * 63))
     sides = (vectors @ planes > 0).reshape(len(vectors), passes, 63)
     return sides @ (1 << np.arange(62, -1, -1, dtype=np.int64))
 
@@ -100,6 +106,44 @@ def _count_links(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     return pd.concat(counts)
 
 
+def _round_links(classes: DataFrame, turn: int, min_cosine: float, passes: int, window: int) -> DataFrame:
+    """Links (src, dst) that one round of passes finds."""
+
+    @F.pandas_udf("array<long>")
+    def hashes(vectors: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(vectors), dtype=object)
+        for _, part in vectors.groupby(vectors.map(len)):
+            for place, row in zip(part.index, projection_hashes(_unit(part), passes, turn)):
+                out[place] = row
+        return out
+
+    order = ["pass", "label", "length", "hash", "id"]
+    sorted_passes = (
+        classes.select("id", "label", "vector", F.size("vector").alias("length"), F.posexplode(hashes("vector")).alias("pass", "hash"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+    )
+    return sorted_passes.mapInPandas(lambda frames: _window_links(frames, window, min_cosine), "src long, dst long")
+
+
+def _search_groups(classes: DataFrame, scratch: Scratch, min_cosine: float, passes: int, window: int) -> DataFrame:
+    """(node, component) of all linked vectors, from rounds of passes until one joins no groups."""
+    merged = scratch.write(connected_components(_round_links(classes, 0, min_cosine, passes, window), Scratch(scratch.spark, "near_groups")), "components_0")
+    turn = 0
+    while not merged.isEmpty():
+        turn += 1
+        links = _round_links(classes, turn, min_cosine, passes, window)
+        for end in ("src", "dst"):
+            group = merged.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+            links = links.join(group, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+        new = scratch.write(links.where("src_group <> dst_group").select("src_group", "dst_group").distinct(), f"joins_{turn}")
+        if new.isEmpty():
+            break
+        known = merged.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        merged = scratch.write(connected_components(known.union(new), Scratch(scratch.spark, "near_groups")), f"components_{turn}")
+    return merged
+
+
 def near_vectors(
     table: DataFrame, scratch: Scratch, min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW
 ) -> DataFrame:
@@ -119,22 +163,7 @@ def near_vectors(
         rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes"
     )
 
-    @F.pandas_udf("array<long>")
-    def hashes(vectors: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(vectors), dtype=object)
-        for _, part in vectors.groupby(vectors.map(len)):
-            for place, row in zip(part.index, projection_hashes(_unit(part), passes)):
-                out[place] = row
-        return out
-
-    order = ["pass", "label", "length", "hash", "id"]
-    sorted_passes = (
-        classes.select("id", "label", "vector", F.size("vector").alias("length"), F.posexplode(hashes("vector")).alias("pass", "hash"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
-    links = sorted_passes.mapInPandas(lambda frames: _window_links(frames, window, min_cosine), "src long, dst long")
-    merged = scratch.write(connected_components(links, scratch), "components")
+    merged = _search_groups(classes, scratch, min_cosine, passes, window)
 
     # Large groups are cut into blocks, and each cell compares two blocks.
     sizes = merged.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -36,3 +36,16 @@ def test_odd_rows_link_with_nothing(spark, scratch):
     assert all(r.n_links == 0 and r.component_id == r.vec_id for r in found if r.vec_id is None or r.vec_id < 30)
     assert {(r.n_links, r.component_id) for r in found if r.vec_id is not None and r.vec_id >= 30} == {(3, 30)}
     assert near_vectors(spark.createDataFrame([], SCHEMA), type(scratch)(spark, "test")).count() == 0
+
+
+def test_pairs_in_a_large_tight_cluster_are_found(spark, scratch):
+    draw = np.random.default_rng(2)
+    spread = draw.standard_normal((20_000, 64)) / 8
+    spread[1::2][:1000] = spread[::2][:1000] + draw.standard_normal((1000, 64)) * 0.06
+    vectors = (spread + 3 * np.eye(64)[0]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    near = [np.flatnonzero(unit[at : at + 2000] @ unit.T >= 0.98) for at in range(0, 20_000, 2000)]
+    links = sum(map(len, near)) - 20_000
+    rows = [(i, v, 1, None) for i, v in enumerate(vectors.tolist())]
+    found = near_vectors(spark.createDataFrame(rows, SCHEMA), scratch, window=2).agg({"n_links": "sum"}).first()[0]
+    assert links > 1500 and found > 0.99 * links
