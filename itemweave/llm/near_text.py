@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemweave.llm.components import connected_components
-from itemweave.llm.store import Scratch, read_table
+from itemweave.llm.store import Scratch, free_name, read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -183,13 +183,17 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, scratch: Scratch, **settings: int) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that with the smallest doc_id.
 
-    All columns stay. Of rows that repeat a doc_id one stays. Rows without a doc_id
-    cannot be told apart from each other and all stay.
+    All columns stay. Different texts that share a doc_id, or have none, are documents of
+    their own. Those without a doc_id stay only if no document of their group has one.
     """
-    found = near_duplicates(docs, scratch, **settings)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(docs["doc_id"].isNull()))
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64(docs["doc_id"], docs["text"]))
+    found = near_duplicates(keyed.select(F.col(key).alias("doc_id"), keyed["text"]), scratch, **settings)
+    groups = found.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    names = keyed.select(F.col(key).alias("_key"), keyed["doc_id"]).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")).alias("first")
+    kept = groups.join(names, "_key").groupBy("component_id").agg(first).select(F.col("first._key").alias("_kept"))
+    return keyed.join(kept, keyed[key] == kept["_kept"], "left_semi").dropDuplicates([key]).drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_odd_rows_and_one_of_each(odd_docs, scratch, spark):
     kept = keep_one_of_each(odd_docs, type(scratch)(spark, "test"))
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [1, 4, 5, 9]
-    assert kept.where("doc_id is null").count() == 2
+    assert [r.text for r in kept.where("doc_id is null").collect()] == ["no id"]
     assert near_duplicates(odd_docs.limit(0), type(scratch)(spark, "test")).count() == 0
 
 
@@ -79,3 +79,10 @@ def test_components_of_a_long_chain_and_a_star(spark, scratch):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (100, 101), (None, 5)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), scratch)
     assert {r.node: r.component for r in found.collect()} == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 140)}}
+
+
+def test_different_texts_with_one_id_both_stay(docs_of, scratch):
+    one, other = "the ship sailed out of the harbour at dawn", "seven green apples lay in an old wooden bowl"
+    docs = docs_of([(1, one), (1, other), (2, one), (None, "no number here but words"), (None, "no number here but words")])
+    kept = keep_one_of_each(docs, scratch).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (1, other), (None, "no number here but words")], key=str)
