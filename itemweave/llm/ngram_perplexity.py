@@ -191,17 +191,25 @@ def _hashes(high: np.ndarray, low: np.ndarray, language: str) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _hashed(chances: DataFrame) -> GramTable:
+    """The table of some n-grams (language, high, low, chance)."""
+
+    def hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for language, rows in frame.groupby("language"):
+                keys = _hashes(rows["high"].to_numpy(), rows["low"].to_numpy(), language)
+                yield pd.DataFrame({"key": keys.view(np.int64), "log": np.log(rows["chance"].to_numpy()).astype(np.float32)})
+
+    found = chances.mapInPandas(hashes, "key long, log float").toArrow()
+    return GramTable(found["key"].to_numpy().view(np.uint64), found["log"].to_numpy())
+
+
 class GramTable:
     """Log-probabilities of n-grams, sorted by hash."""
 
-    def __init__(self, grams: pd.DataFrame) -> None:
-        """``grams``: language, high, low, chance."""
-        keys = np.zeros(len(grams), np.uint64)
-        for language, rows in grams.groupby("language").indices.items():
-            keys[rows] = _hashes(grams["high"].to_numpy()[rows], grams["low"].to_numpy()[rows], language)
+    def __init__(self, keys: np.ndarray, logs: np.ndarray) -> None:
         order = np.argsort(keys)
-        self._keys = keys[order]
-        self._logs = np.log(grams["chance"].to_numpy()[order]).astype(np.float32)
+        self._keys, self._logs = keys[order], logs[order]
 
     def add_logs(self, texts: list[str | None], language: str) -> tuple[np.ndarray, np.ndarray]:
         """Per whole text: its characters, and the sum of the log-probabilities of its n-grams in this table."""
@@ -248,7 +256,7 @@ def add_perplexity(docs: DataFrame, scratch: Scratch, part_grams: int = PART_GRA
     docs = docs.withColumn("found", F.lit(None).cast("struct<size:long,total:double>"))
     for part in range(parts):
         own = chances.where(F.pmod(F.xxhash64("language", "high", "low"), F.lit(parts)) == part)
-        table = docs.sparkSession.sparkContext.broadcast(GramTable(own.toPandas()))
+        table = docs.sparkSession.sparkContext.broadcast(_hashed(own))
         docs = docs.withColumn("found", _add_table(table)("text", "language", "found"))
         if part < parts - 1:
             docs = scratch.write(docs, f"part_{part}")
