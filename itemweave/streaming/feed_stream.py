@@ -5,11 +5,12 @@ line) rows, one export file per ``file_name=...`` partition. Two streams read
 that folder:
 
 * **ingest**: parses each micro-batch, quarantines rejected and unaccepted
-  lines, and merges the accepted ones into a table that holds the latest rating
-  per (user, movie). The table is split into buckets by user, and only buckets
-  that a batch touches are written again. They are first staged in full beside
-  the checkpoint, then swapped in; a run that stops in between repeats the swap.
-  The latest rating wins whatever the file order or batch sizes.
+  lines, and adds the accepted ones to a table that holds the latest rating per
+  (user, movie). A batch writes a folder of its own with no more rows than it
+  received, and existing files stay as they are. Readers take the latest rating
+  over all folders, whatever the file order or batch sizes. Once several folders
+  of a similar size have gathered, they are merged into one, so a row is written
+  again only a few times over the life of a table.
 * **file stats**: per micro-batch, line counts per file by fate; reading sums
   the slices per file.
 
@@ -20,20 +21,22 @@ and never re-reads a finished file, so no file is lost or applied twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemweave.functions.latest import latest_key
 from itemweave.operators import cleaning
 from itemweave.sources import export_lines
-from itemweave.sources.files import _path_exists, remove_folder
+from itemweave.sources.folder_lists import FolderList
 from itemweave.sources.tables import RATING_LINES
 
 KEYED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
-KEYED_TABLE = "user_id long, movie_id long, rating double, rated_at timestamp, bucket int"
+KEYED_TABLE = "user_id long, movie_id long, rating double, rated_at timestamp"
 
-# Parts of the keyed table that are written again as a whole.
-BUCKETS = 16
+# So many folders of a level are merged into one of the next level.
+MERGE_AT = 8
 
 
 def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -49,31 +52,49 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def merge_keyed_ratings(changes: DataFrame, table_path: str, staged_path: str, buckets: int = BUCKETS) -> None:
-    """Merge ratings into the keyed table, rewriting only the buckets of their users.
+def _latest_ratings(rows: DataFrame) -> DataFrame:
+    return cleaning.latest_per_key(
+        rows, ["user_id", "movie_id"], ["rating", "rated_at"], latest_key(F.col("rated_at"), F.col("rating"))
+    ).select(*KEYED_COLUMNS)
+
+
+def add_keyed_ratings(changes: DataFrame, table_path: str, name: str) -> None:
+    """Add ratings to the keyed table as a folder ``name`` of its own.
+
+    A folder that the table already has is left alone, so a repeated batch costs nothing.
+    """
+    table = FolderList(changes.sparkSession, table_path)
+    known = f"level-0-{name}."  # what follows is new in every attempt, so none writes over another
+    if not any(folder.startswith(known) for folder in table.names()):
+        folder = known + uuid.uuid4().hex
+        _latest_ratings(changes).write.parquet(f"{table.path}/{folder}")
+        table.change(lambda names: [*names, folder])
+
+
+def merge_keyed_folders(spark: SparkSession, table_path: str, merge_at: int = MERGE_AT) -> int:
+    """Merge folders of the keyed table until no level has ``merge_at``; returns how many merges that took.
 
-    ``staged_path`` must belong to these changes alone: if it holds a finished
-    stage from a stopped run, that stage is swapped in again.
+    It may run while batches are added. A table of n batches has fewer than ``merge_at``
+    folders for each of its log(n) levels.
     """
-    spark = changes.sparkSession
-    staged_before = _path_exists(spark, f"{staged_path}/_SUCCESS")
-    if not staged_before:
-        rows = changes.select(*KEYED_COLUMNS, F.pmod(F.hash("user_id"), F.lit(buckets)).alias("bucket"))
-        if _path_exists(spark, table_path):
-            touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-            rows = spark.read.schema(KEYED_TABLE).parquet(table_path).where(F.col("bucket").isin(touched)).unionByName(rows)
-        cleaning.latest_per_key(
-            rows, ["bucket", "user_id", "movie_id"], ["rating", "rated_at"], latest_key(F.col("rated_at"), F.col("rating"))
-        ).select(*KEYED_COLUMNS, "bucket").write.mode("overwrite").parquet(staged_path)
-    spark.read.schema(KEYED_TABLE).parquet(staged_path).repartition("bucket").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
-    if not staged_before:
-        remove_folder(spark, staged_path)
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, movies: DataFrame, table_path: str, quarantine_path: str,
-                 staged_path: str, buckets: int = BUCKETS) -> None:
-    """One micro-batch of the ingest: accepted lines merged into the keyed table, the rest quarantined."""
+    table, merges = FolderList(spark, table_path), 0
+    while True:
+        levels: dict[int, list[str]] = {}
+        for name in table.names():
+            levels.setdefault(int(name.split("-")[1]), []).append(name)
+        full = [level for level, names in sorted(levels.items()) if len(names) >= merge_at]
+        if not full:
+            return merges
+        old, merged = levels[full[0]], f"level-{full[0] + 1}-{uuid.uuid4().hex}"
+        rows = spark.read.schema(KEYED_TABLE).parquet(*(f"{table.path}/{name}" for name in old))
+        _latest_ratings(rows).write.parquet(f"{table.path}/{merged}")
+        # If another merge took some of them meanwhile, this one's folder is not needed.
+        table.change(lambda names: [merged, *(name for name in names if name not in old)] if set(old) <= set(names) else names)
+        merges += 1
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, movies: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """One micro-batch of the ingest: accepted lines added to the keyed table, the rest quarantined."""
     parsed = export_lines.parse_lines(batch)
     in_catalog = cleaning.catalog_ids(movies)
     flagged = parsed.join(in_catalog, "movie_id", "left").persist()
@@ -90,26 +111,30 @@ def ingest_batch(batch: DataFrame, batch_id: int, movies: DataFrame, table_path:
         "file_name", "line_no", reason.alias("reason"), "line"
     ).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
     rows = flagged.where(accepted).withColumn("rated_at", F.timestamp_seconds("rated_ts"))
-    merge_keyed_ratings(rows, table_path, f"{staged_path}/batch_id={batch_id}", buckets)
+    add_keyed_ratings(rows, table_path, f"batch-{batch_id}")
     flagged.unpersist()
 
 
 def ingest_rating_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table_path: str,
                          quarantine_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                         buckets: int = BUCKETS) -> None:
+                         merge_at: int = MERGE_AT) -> None:
     """Process every file delivered so far into the keyed table; call again after new files arrive.
 
-    ``buckets`` must stay the same over the life of a table.
+    A table belongs to one checkpoint, whose batch numbers name its folders.
     """
     def handler(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, movies, table_path, quarantine_path, f"{checkpoint}-staged", buckets)
+        ingest_batch(batch, batch_id, movies, table_path, quarantine_path)
 
     _run(_source(spark, source_dir, max_files_per_trigger), handler, checkpoint)
+    merge_keyed_folders(spark, table_path, merge_at)
 
 
 def read_keyed_ratings(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed ratings table: one row per (user, movie), its latest rating."""
-    return spark.read.schema(KEYED_TABLE).parquet(table_path).select(*KEYED_COLUMNS)
+    folders = FolderList(spark, table_path).paths()
+    if not folders:
+        return spark.createDataFrame([], KEYED_TABLE)
+    return _latest_ratings(spark.read.schema(KEYED_TABLE).parquet(*folders))
 
 
 def stats_batch(batch: DataFrame, batch_id: int, stats_path: str) -> None:

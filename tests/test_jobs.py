@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemweave.config import LshConfig, min_cosine
-from itemweave.operators import predict, similarity, trials
-from itemweave.plans import backtest, graphs, holdout, ratings, tuning
-from itemweave.sources import files, tables, trial_store
+from itemweave.operators import graph_updates, predict, similarity, trials
+from itemweave.plans import backtest, feed, graph_store, graphs, holdout, ratings, tuning
+from itemweave.sources import files, folder_lists, tables, trial_store
 from itemweave.streaming import feed_stream
 
 DENSE = LshConfig(threshold=1.4)
@@ -153,26 +153,83 @@ def test_drawn_configurations_stay_in_range_and_repeat(spark, small_dir):
     assert first[0].draw_id > tables.config_draws(spark, small_dir).agg(F.max("draw_id")).first()[0]
 
 
-def test_keyed_table_survives_a_stop_between_stage_and_swap(spark, tmp_path):
+def test_keyed_table_writes_what_a_batch_brings_and_survives_stops(spark, tmp_path):
     def changes(rows):
         return spark.createDataFrame(rows, "user_id long, movie_id long, rating double, t long").withColumn("rated_at", F.timestamp_seconds("t"))
 
-    table, staged = str(tmp_path / "table"), tmp_path / "staged"
-    feed_stream.merge_keyed_ratings(changes([(u, 1, 1.0, 10) for u in range(50)]), table, str(staged / "0"))
-    untouched = {p: p.stat().st_mtime_ns for p in (tmp_path / "table").glob("bucket=*/*.parquet")}
-    second = changes([(3, 1, 2.0, 20), (3, 2, 5.0, 5), (4, 1, 9.0, 1)])
-    # A stage that was finished before the run stopped is swapped in as it is.
-    stage = second.where("user_id = 3").select(*feed_stream.KEYED_COLUMNS, F.pmod(F.hash("user_id"), F.lit(feed_stream.BUCKETS)).alias("bucket"))
-    feed_stream.merge_keyed_ratings(second, table, str(staged / "1"))
-    rows = {(r.user_id, r.movie_id): r.rating for r in spark.read.parquet(table).collect()}
-    assert len(rows) == spark.read.parquet(table).count() == 51
-    assert rows[3, 1] == 2.0 and rows[3, 2] == 5.0 and rows[4, 1] == 1.0
-    kept = {p: p.stat().st_mtime_ns for p in (tmp_path / "table").glob("bucket=*/*.parquet")}
-    assert len(untouched.items() & kept.items()) >= len(untouched) - 2
-    stage.write.parquet(str(staged / "2"))
-    feed_stream.merge_keyed_ratings(changes([(3, 9, 1.0, 1)]), table, str(staged / "2"))
-    bucket = stage.first().bucket
-    assert {(r.user_id, r.movie_id) for r in spark.read.parquet(table).where(F.col("bucket") == bucket).collect()} == {(3, 1), (3, 2)}
+    def content():
+        rows = feed_stream.read_keyed_ratings(spark, table).collect()
+        assert len(rows) == len({(r.user_id, r.movie_id) for r in rows})
+        return {(r.user_id, r.movie_id): r.rating for r in rows}
+
+    table, draw, expected = str(tmp_path / "table"), random.Random(4), {}
+    assert content() == {}
+    for batch in range(9):
+        rows = [(draw.randrange(60), draw.randrange(4), draw.randrange(1, 11) / 2, draw.randrange(1000)) for _ in range(80)]
+        before = {p: p.stat().st_mtime_ns for p in (tmp_path / "table").glob("level-*/*.parquet")}
+        feed_stream.add_keyed_ratings(changes(rows), table, f"batch-{batch}")
+        after = {p: p.stat().st_mtime_ns for p in (tmp_path / "table").glob("level-*/*.parquet")}
+        assert before.items() <= after.items()
+        assert spark.read.parquet(*{str(p.parent) for p in after.keys() - before.keys()}).count() <= len(rows)
+        for user, movie, rating, at in rows:
+            expected[user, movie] = max(expected.get((user, movie), (-1, 0)), (at, rating))
+        if batch == 4:
+            # A batch that stopped before it was listed is not read, and a listed one is not added again.
+            changes([(1, 1, 9.0, 9999)]).write.parquet(f"{table}/level-0-batch-5.stopped")
+            feed_stream.add_keyed_ratings(changes([(1, 1, 9.0, 9999)]), table, "batch-4")
+    assert content() == {key: rating for key, (_, rating) in expected.items()}
+    assert feed_stream.merge_keyed_folders(spark, table, merge_at=3) == 1
+    assert len(folder_lists.FolderList(spark, table).names()) == 1
+    assert content() == {key: rating for key, (_, rating) in expected.items()}
+
+
+def test_two_writers_of_a_folder_list_lose_nothing(spark, tmp_path):
+    one, other = (folder_lists.FolderList(spark, str(tmp_path / "table")) for _ in range(2))
+    asked = []
+
+    def slow(names):
+        asked.append(names)
+        if len(asked) == 1:
+            other.change(lambda found: [*found, "second"])
+        return [*names, "first"]
+
+    assert one.change(slow) == ["second", "first"] == other.names()
+    assert asked == [[], ["second"]]
+
+
+def test_updated_graph_equals_a_new_one(spark, tmp_path, monkeypatch):
+    draw = random.Random(9)
+    ratings = {(u, m): draw.randrange(1, 11) / 2 for u in range(40) for m in draw.sample(range(30), 5)}
+    ratings |= {(0, m): 4.0 for m in range(30)}  # a user whose ratings are cut into blocks
+
+    def frame():
+        rows = [(*key, rating, None) for key, rating in ratings.items()]
+        return spark.createDataFrame(rows, graph_store.RATINGS)
+
+    store = graph_store.GraphStore(spark, str(tmp_path / "kept"), threshold=1.35, top_k=8)
+    assert store.is_empty
+    store.build(frame())
+    for turn in range(2):
+        for key in draw.sample(sorted(ratings), 12):
+            if draw.random() < 0.5:
+                del ratings[key]
+            else:
+                ratings[key] = draw.randrange(1, 11) / 2
+        ratings |= {(draw.randrange(45), draw.randrange(33)): 2.5 for _ in range(6)}
+        updated = sorted(store.update(frame()).collect())
+        assert updated == sorted(similarity.neighbor_graph(frame(), 1.35, 8).collect()) == sorted(store.graph().collect())
+        assert len(updated) > 50
+    changes = graph_updates.rating_changes(frame(), frame().where("not (user_id = 0 and movie_id < 3)"))
+    whole, cut = (sorted(graph_updates.dot_changes(changes, size).collect()) for size in (1000, 4))
+    assert whole == cut and len(whole) > 20
+
+
+def test_a_second_refresh_with_the_same_lines_changes_nothing(spark, small_dir, tmp_path):
+    first = feed.refresh_neighbor_graph(spark, small_dir, 1.35, store_path=str(tmp_path / "graph"))
+    edges = {(r.movie_id, r.neighbor_id): r.new_cosine for r in first.where("change <> 'dropped'").collect()}
+    again = feed.refresh_neighbor_graph(spark, small_dir, 1.35, store_path=str(tmp_path / "graph")).collect()
+    assert len(edges) > 20 and {(r.movie_id, r.neighbor_id): r.old_cosine for r in again} == edges
+    assert all(r.change == "kept" and r.old_cosine == r.new_cosine for r in again)
 
 
 def test_user_profile_and_fallback_rules_agree_with_coverage(spark, small_dir):
