@@ -5,11 +5,13 @@ document's score is the sum of the log-probabilities of its tokens (its
 pseudo-likelihood). Fluent text scores higher for its length than shuffled words,
 lists and noise.
 
-The network's tokens are the commonest words of the corpus, and classes of rarer words
-with similar endings. A rarer word's probability is that of its class times the word's
-share of the class, so every word has its own. Words are counted over all documents. The
-network learns from every token of all documents, too: each task trains a copy on its
-own, and the copies are averaged after each round.
+Words with similar endings form classes, and the commonest words of each class have a
+place of their own in the network. It predicts a word's class first, and then which of
+the class's words it is, so many words cost little more than a few. Rarer words share a
+place; such a word's probability is that of the place times the word's share of it, so
+every word has its own. Words are counted over all documents. The network learns from
+every token of all documents, too: each task trains a copy on its own, and the copies are
+averaged after each round.
 """
 
 from __future__ import annotations
@@ -23,19 +25,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemweave.llm.decontaminate import split_words
 from itemweave.llm.store import Scratch, read_table
 
-#: Different tokens: this many common words, and this many classes of other words.
-COMMON_WORDS = 192
-ENDINGS = 64
+CLASSES = 64
+#: Places in a class: the first is for its rarer words.
+PLACES = 16
 #: Tokens seen on either side, and the size of the hidden layer.
 REACH = 2
 HIDDEN = 24
 ROUNDS = 1
+#: Tokens of one training step, at most.
+BATCH = 8192
 #: Texts whose tokens are shuffled together for training.
 SHUFFLED = 1024
 #: Different words that a task counts before it passes them on.
@@ -47,45 +51,59 @@ MAX_SENT = 300_000
 
 
 class Vocabulary(dict):
-    """Token number of each word; other words are numbered by their last two bytes when first met."""
+    """Token of each word. Words that are not ``common`` get the first place of their class when they are first met."""
 
-    def __init__(self, words: list[bytes]) -> None:
-        self.common = {word: number for number, word in enumerate(words)}
-        super().__init__(self.common)
+    def __init__(self, common: dict[bytes, int]) -> None:
+        self.common = common
+        super().__init__(common)
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > MAX_REMEMBERED:
             self.clear()
             self.update(self.common)
-        self[word] = number = COMMON_WORDS + zlib.crc32(word[-2:]) % ENDINGS
-        return number
+        self[word] = token = zlib.crc32(word[-2:]) % CLASSES * PLACES
+        return token
 
     def __reduce__(self) -> tuple:
-        return Vocabulary, ([*self.common],)
+        return Vocabulary, (self.common,)
 
-    def tokens(self, text: str | None) -> np.ndarray:
-        """A whole text as token numbers."""
-        words = split_words(text)
+    def tokens(self, words: list[bytes]) -> np.ndarray:
+        """The words of a text as tokens."""
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
-_SIZE = COMMON_WORDS + ENDINGS
+_SIZE = CLASSES * PLACES
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities of each row, in place."""
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
 class Network(NamedTuple):
-    """Weights: one embedding table per neighbour (with a row for 'beyond the text'), then the output layer."""
+    """Weights: one embedding table per neighbour (with a row for 'beyond the text'), then the output layers."""
 
     inputs: np.ndarray  # neighbours x (tokens + 1) x hidden
-    outputs: np.ndarray  # hidden x tokens
-    bias: np.ndarray
+    classes: np.ndarray  # hidden x classes
+    class_bias: np.ndarray
+    places: np.ndarray  # classes x hidden x places
+    place_bias: np.ndarray  # classes x places
 
     @classmethod
     def start(cls, counts: np.ndarray) -> Network:
-        """Small random weights, and a bias that predicts each token by its frequency."""
+        """Small random weights, and biases that predict each token by its frequency."""
         draw = np.random.default_rng(3)
-        inputs = draw.normal(0, 0.1, (2 * REACH, _SIZE + 1, HIDDEN))
-        outputs = draw.normal(0, 0.1, (HIDDEN, _SIZE))
-        return cls(inputs.astype(np.float32), outputs.astype(np.float32), np.log((counts + 1) / (counts.sum() + _SIZE)).astype(np.float32))
+        table = (counts + 1).reshape(CLASSES, PLACES)
+        parts = (
+            draw.normal(0, 0.1, (2 * REACH, _SIZE + 1, HIDDEN)),
+            draw.normal(0, 0.1, (HIDDEN, CLASSES)),
+            np.log(table.sum(axis=1) / table.sum()),
+            draw.normal(0, 0.1, (CLASSES, HIDDEN, PLACES)),
+            np.log(table / table.sum(axis=1, keepdims=True)),
+        )
+        return cls(*(part.astype(np.float32) for part in parts))
 
     def flat(self) -> np.ndarray:
         """All weights in a row."""
@@ -98,24 +116,34 @@ class Network(NamedTuple):
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
         """Hidden layer for rows of neighbours."""
-        total = self.inputs[0][around[:, 0]]
+        total = self.inputs[0].take(around[:, 0], axis=0)
         for place in range(1, 2 * REACH):
-            total += self.inputs[place][around[:, place]]
+            total += self.inputs[place].take(around[:, place], axis=0)
         return np.tanh(total, out=total)
 
     def log_chances(self, around: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Log-probability of each token, given its neighbours."""
         out = np.empty(len(token), np.float32)
-        ones = np.ones(_SIZE, np.float32)
-        for at in range(0, len(token), 256):
-            part = slice(at, at + 256)
-            scores = self.hidden(around[part]) @ self.outputs
-            scores += self.bias
-            own = scores[np.arange(len(scores)), token[part]]
-            out[part] = own - np.log(np.exp(scores, out=scores) @ ones)
+        for at in range(0, len(token), BATCH):
+            order, groups = _by_class(token[at : at + BATCH])
+            hidden, own = self.hidden(around[at + order]), token[at + order] % PLACES
+            chances = np.empty(len(order), np.float32)
+            among = _softmax(hidden @ self.classes + self.class_bias)
+            for number, group in groups:
+                within = _softmax(hidden[group] @ self.places[number] + self.place_bias[number])
+                chances[group] = among[group, number] * within[np.arange(len(within)), own[group]]
+            out[at + order] = np.log(np.maximum(chances, np.finfo(np.float32).tiny))
         return out
 
 
+def _by_class(token: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that brings tokens of a class together, and each class's range in it."""
+    number = (token // PLACES).astype(np.int16)
+    order = np.argsort(number, kind="stable")
+    ends = np.cumsum(np.bincount(number, minlength=CLASSES)).tolist()
+    return order, [(n, slice(start, end)) for n, (start, end) in enumerate(zip([0, *ends], ends)) if end > start]
+
+
 def neighbours(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(neighbours, token) for every token of the texts; text ends count as a token of their own."""
     gap = np.full(REACH, _SIZE, np.int32)
@@ -129,30 +157,45 @@ class Trainer:
 
     def __init__(self, network: Network, rate: float = 0.05) -> None:
         self.network = Network(*(part.copy() for part in network))
-        self._squares = [np.full_like(part, 1e-3) for part in network]
+        self._squares = Network(*(np.full_like(part, 1e-6) for part in network))
         self._rate = rate
 
     def step(self, around: np.ndarray, token: np.ndarray) -> None:
         """Learn from one batch."""
-        inputs, outputs, _ = self.network
-        hidden = self.network.hidden(around)
-        rows, ones = np.arange(len(token)), np.ones(_SIZE, np.float32)
-        error = hidden @ outputs
-        error += self.network.bias
-        np.exp(error, out=error)
-        error *= (1 / (len(token) * (error @ ones)))[:, None]
-        error[rows, token] -= np.float32(1 / len(token))
-        back = (error @ outputs.T) * (1 - hidden * hidden)
-        slopes = [np.empty_like(inputs), hidden.T @ error, error.sum(axis=0)]
-        # A product with a table of ones sums the rows of each neighbour faster than np.add.at.
-        chosen = np.zeros((_SIZE + 1, len(token)), np.float32)
-        for place in range(2 * REACH):
-            chosen[around[:, place], rows] = 1
-            np.matmul(chosen, back, out=slopes[0][place])
-            chosen[around[:, place], rows] = 0
-        for weights, slope, squares in zip(self.network, slopes, self._squares):
-            squares += slope * slope
-            weights -= self._rate * slope / np.sqrt(squares)
+        network, share = self.network, np.float32(1 / len(token))
+        order, groups = _by_class(token)
+        around, own = around[order], token[order] % PLACES
+        hidden = network.hidden(around)
+        wrong = _softmax(hidden @ network.classes + network.class_bias)
+        for number, group in groups:
+            wrong[group, number] -= 1
+        wrong *= share
+        back = wrong @ network.classes.T
+        places, place_bias = np.zeros_like(network.places), np.zeros_like(network.place_bias)
+        for number, group in groups:
+            within = _softmax(hidden[group] @ network.places[number] + network.place_bias[number])
+            within[np.arange(len(within)), own[group]] -= 1
+            within *= share
+            back[group] += within @ network.places[number].T
+            np.matmul(hidden[group].T, within, out=places[number])
+            place_bias[number] = within.sum(axis=0)
+        back *= 1 - hidden * hidden
+        # The slope of a neighbour's weights is the sum over the examples that have it.
+        rows = (around + np.arange(2 * REACH, dtype=np.int32) * (_SIZE + 1)).T.ravel().astype(np.int16)
+        sort = np.argsort(rows, kind="stable")
+        rows = rows[sort]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        inputs = np.add.reduceat(back.take(sort % len(back), axis=0), starts, axis=0)
+        self._move(network.inputs.reshape(-1, HIDDEN), self._squares.inputs.reshape(-1, HIDDEN), inputs, rows[starts])
+        for weights, squares, slope in zip(network[1:], self._squares[1:], (hidden.T @ wrong, wrong.sum(axis=0), places, place_bias)):
+            self._move(weights, squares, slope)
+
+    def _move(self, weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, rows: object = slice(None)) -> None:
+        total = squares[rows] + slope * slope
+        squares[rows] = total
+        slope *= self._rate
+        slope /= np.sqrt(total, out=total)
+        weights[rows] -= slope
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -174,32 +217,34 @@ def count_words(docs: DataFrame) -> DataFrame:
 class Shares(NamedTuple):
     """What each word adds to the log-probability of its token.
 
-    That is log(count) less log(count of its class + 1). New words count as one, so the
-    shares of a class and of a new word in it add up to 1.
+    That is log(count) less log(count of all words that share its place + 1). New words
+    count as one, so the shares of a place and of a new word in it add up to 1.
     """
 
     sent: dict[bytes, float]  # log(count) of frequent words, 0 for those with a token of their own
-    class_sizes: np.ndarray  # log(count + 1) of each class, 0 for tokens that are one word
+    place_sizes: np.ndarray  # log(count + 1) of each token that rarer words share, 0 for tokens that are one word
 
-    def add(self, text: str | None, tokens: np.ndarray) -> tuple[float, list[bytes]]:
+    def add(self, words: list[bytes], tokens: np.ndarray) -> tuple[float, list[bytes]]:
         """The sum over a text, without log(count) of the words that are returned with it."""
-        words = split_words(text)
         logs = np.fromiter(map(self.sent.get, words, repeat(np.nan)), np.float64, len(words))
-        return np.nansum(logs) - self.class_sizes[tokens].sum(), [words[place] for place in np.flatnonzero(np.isnan(logs))]
+        return np.nansum(logs) - self.place_sizes[tokens].sum(), [words[place] for place in np.flatnonzero(np.isnan(logs))]
 
 
-def _train_round(texts: DataFrame, words: Vocabulary, network: Network, batch: int = 512) -> Network:
+def _train_round(texts: DataFrame, words: Vocabulary, network: Network) -> Network:
     """Train copies of the network on the texts of each task, and average them by the examples they saw."""
 
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trainer, seen = Trainer(network), 0
         for frame in frames:
             for start in range(0, len(frame), SHUFFLED):
-                around, token = neighbours([words.tokens(text) for text in frame["text"].iloc[start : start + SHUFFLED]])
+                around, token = neighbours([words.tokens(split_words(text)) for text in frame["text"].iloc[start : start + SHUFFLED]])
                 order = np.random.default_rng(len(token)).permutation(len(token))
-                for at in range(0, len(order), batch):
-                    trainer.step(around[order[at : at + batch]], token[order[at : at + batch]])
-                seen += len(order)
+                at = 0
+                while at < len(order):  # small steps at first, so that little text is enough
+                    step = order[at : at + min(BATCH, 512 + seen // 16)]
+                    trainer.step(around[step], token[step])
+                    at += len(step)
+                    seen += len(step)
         if seen:
             weights = trainer.network.flat().astype(np.float64)
             yield pd.DataFrame({"place": np.arange(len(weights)), "weight": weights * seen, "seen": seen})
@@ -219,7 +264,7 @@ def _token_counts(counts: DataFrame, words: Vocabulary) -> np.ndarray:
 
     @F.pandas_udf("int")
     def token(found: pd.Series) -> pd.Series:
-        return found.map(lambda word: words[bytes(word)]).astype("int32")
+        return pd.Series(words.tokens([*map(bytes, found)]))
 
     frequency = np.zeros(_SIZE)
     for row in counts.groupBy(token("word").alias("token")).agg(F.sum("count").alias("count")).collect():
@@ -233,7 +278,7 @@ def _word_shares(counts: DataFrame, words: Vocabulary) -> tuple[Shares, DataFram
     frequent = F.col("count") * MAX_SENT >= total
     sent = {bytes(row["word"]): math.log(row["count"]) for row in counts.where(frequent).toLocalIterator()}
     sizes = np.log1p(_token_counts(counts, words))
-    sizes[:COMMON_WORDS] = 0
+    sizes[np.arange(_SIZE) % PLACES > 0] = 0
     rest = counts.where(~frequent & (F.col("count") > 1)).select("word", F.log("count").alias("log_count"))
     return Shares(sent | dict.fromkeys(words.common, 0.0), sizes), rest
 
@@ -245,8 +290,10 @@ def fit_network(docs: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> tupl
     equally likely.
     """
     counts = scratch.write(count_words(docs), "words")
-    top = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()
-    words = Vocabulary([bytes(row["word"]) for row in top])
+    number = (F.crc32(F.substring("word", -2, 2)) % CLASSES).cast("int").alias("class")
+    place = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("count"), "word"))
+    top = counts.select("word", "count", number).withColumn("place", place).where(F.col("place") < PLACES).collect()
+    words = Vocabulary({bytes(row["word"]): row["class"] * PLACES + row["place"] for row in top})
     network = Network.start(_token_counts(counts, words))
     for _ in range(rounds):
         network = _train_round(docs.select(docs["text"].alias("text")), words, network)
@@ -265,13 +312,13 @@ def score_documents(docs: DataFrame, words: Vocabulary, network: Network, counts
     def score(texts: pd.Series) -> pd.DataFrame:
         sizes, sums, others = [], [], []
         for at in range(0, len(texts), 256):
-            part = texts.iloc[at : at + 256]
+            part = [split_words(text) for text in texts.iloc[at : at + 256]]
             tokens = [words.tokens(text) for text in part]
             chances = network.log_chances(*neighbours(tokens)).astype(np.float64)
-            size = np.array([len(text) for text in tokens])
+            size = np.array([len(text) for text in part])
             total = np.concatenate([[0.0], np.cumsum(chances)])
             end = np.cumsum(size)
-            added = [shares.add(text, numbers) for text, numbers in zip(part, tokens)]
+            added = [shares.add(*both) for both in zip(part, tokens)]
             sizes.append(size)
             sums.append(total[end] - total[end - size] + [share for share, _ in added])
             others += [left for _, left in added]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -61,7 +62,7 @@ def test_likelihood_prefers_word_order_it_has_seen(spark, docs_of, scratch):
 def test_likelihood_is_a_distribution_and_takes_odd_rows(odd_docs, spark):
     scratch = Scratch(spark, "test")
     words, network, counts = pseudo_likelihood.fit_network(odd_docs, scratch)
-    size = pseudo_likelihood.COMMON_WORDS + pseudo_likelihood.ENDINGS
+    size = pseudo_likelihood.CLASSES * pseudo_likelihood.PLACES
     around = np.zeros((size, 2 * pseudo_likelihood.REACH), int)
     assert abs(np.exp(network.log_chances(around, np.arange(size)).astype(float)).sum() - 1) < 1e-3
     assert pseudo_likelihood.score_documents(odd_docs, words, network, counts, scratch).count() == odd_docs.count()
@@ -72,7 +73,7 @@ def test_likelihood_is_a_distribution_and_takes_odd_rows(odd_docs, spark):
 @pytest.mark.parametrize("sent", [1, 300_000])
 def test_rare_words_have_their_own_likelihood(spark, docs_of, scratch, monkeypatch, sent):
     monkeypatch.setattr(pseudo_likelihood, "MAX_SENT", sent)
-    common = " ".join(f"w{i}" for i in range(pseudo_likelihood.COMMON_WORDS))
+    common = " ".join(f"w{i}ng" for i in range(pseudo_likelihood.PLACES))  # of one class with the rarer words
     docs = docs_of([*enumerate([common] * 30 + ["sailing"] * 20 + ["mooring"] * 2)])
     words, network, counts = pseudo_likelihood.fit_network(docs, scratch)
     test = docs_of([(1, "sailing"), (2, "mooring"), (4, "nobodying"), (5, "sailing")])
@@ -86,3 +87,49 @@ def test_likelihood_learns_from_every_token(spark, docs_of, scratch):
     words, network, counts = pseudo_likelihood.fit_network(docs, scratch)
     found = pseudo_likelihood.score_documents(docs.limit(1), words, network, counts, scratch).first()
     assert found.mean_log_likelihood > np.log(0.5)
+
+
+def direct_chance(network, around, token):
+    """A token's probability from the definition, one number at a time."""
+    hidden = np.tanh(sum(network.inputs[place][word].astype(float) for place, word in enumerate(around)))
+    group, place = divmod(token, pseudo_likelihood.PLACES)
+    among = np.exp(hidden @ network.classes + network.class_bias)
+    within = np.exp(hidden @ network.places[group] + network.place_bias[group])
+    return among[group] / among.sum() * within[place] / within.sum()
+
+
+def test_document_scores_equal_the_definition(spark, docs_of, scratch):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices([f"w{i}{end}" for i in range(40) for end in ("ng", "ed")], k=draw.randrange(30))) for _ in range(40)]
+    words, network, counts = pseudo_likelihood.fit_network(docs_of([*enumerate(texts)]), scratch)
+    times = Counter(word for text in texts for word in text.encode().split())
+    shared = Counter()
+    for word, count in times.items():
+        shared[words[word]] += count if word not in words.common else 0
+    gap = [pseudo_likelihood.CLASSES * pseudo_likelihood.PLACES] * pseudo_likelihood.REACH
+    for row in pseudo_likelihood.score_documents(docs_of([*enumerate(texts)]), words, network, counts, scratch).collect():
+        found = texts[row.doc_id].encode().split()
+        line, total = gap + [words[word] for word in found] + gap, 0.0
+        for at, word in enumerate(found):
+            token = words[word]
+            total += np.log(direct_chance(network, line[at : at + 2] + line[at + 3 : at + 5], token))
+            total += 0 if word in words.common else np.log(times[word] / (shared[token] + 1))
+        assert np.isclose(row.log_likelihood, total, rtol=1e-4) and row.n_tokens == len(found)
+
+
+def test_training_step_follows_the_slope_of_the_likelihood():
+    draw = np.random.default_rng(4)
+    network = pseudo_likelihood.Network.start(np.ones(pseudo_likelihood.CLASSES * pseudo_likelihood.PLACES))
+    around, token = draw.integers(0, 40, (64, 2 * pseudo_likelihood.REACH)), draw.integers(0, 60, 64)
+    trainer = pseudo_likelihood.Trainer(network, rate=1e-3)
+    trainer.step(around, token)
+    group, place = divmod(token[0], pseudo_likelihood.PLACES)
+    for part, at in enumerate([(1, around[5, 1], 3), (4, group), (group,), (group, 7, place), (group, place)]):
+        slopes = []
+        for change in (0.05, -0.05):
+            moved = [weights.copy() for weights in network]
+            moved[part][at] += change
+            slopes.append(-pseudo_likelihood.Network(*moved).log_chances(around, token).astype(float).mean())
+        slope = (slopes[0] - slopes[1]) / 0.1
+        expected = -1e-3 * slope / np.sqrt(1e-6 + slope * slope)
+        assert np.isclose(trainer.network[part][at] - network[part][at], expected, rtol=0.05, atol=2e-5)
