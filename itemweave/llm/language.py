@@ -22,50 +22,48 @@ from itemweave.llm.store import Scratch, in_share, read_table
 MAX_PER_LANGUAGE = 500
 #: Landmark texts among them, for each language.
 LANDMARKS_PER_LANGUAGE = 40
-#: Characters that are told apart; rarer ones count as one character.
-SYMBOLS = 63
+#: Bits of the hash that stands for an n-gram, whatever its script.
+HASH_BITS = 20
+#: Odd factors of an n-gram's last, second and third character from the right.
+_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 UNKNOWN = "und"
 
 
+def _hashes(text: str) -> np.ndarray:
+    """Hashes of all n-grams of a text, repeats included."""
+    points = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32) + np.uint32(1)
+    last, second, third = (points * factor for factor in _FACTORS)
+    two = second[:-1] + last[1:]
+    sums = np.concatenate([last, two, third[:-2] + two[1:]])
+    return (sums ^ sums >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - HASH_BITS)
+
+
 class Spectrum(NamedTuple):
-    """The characters and n-grams that the landmarks contain."""
+    """Hashes of the n-grams that the landmarks contain."""
 
-    symbols: np.ndarray  # number of each code point up to U+FFFF, 0 for the rest
-    grams: np.ndarray  # codes of the n-grams: three six-bit symbols, the first ones zero for short n-grams
+    grams: np.ndarray
 
     def presence(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Which n-grams each whole text contains (texts x n-grams), and how many different ones it has in all."""
         found = np.zeros((len(texts), len(self.grams)), np.float32)
         totals = np.zeros(len(texts))
-        seen = np.zeros(1 << 18, bool)
+        seen = np.zeros(1 << HASH_BITS, bool)
         for row, text in enumerate(texts):
             if text:
                 seen[:] = False
-                seen[self._codes(text)] = True
+                seen[_hashes(text)] = True
                 found[row] = seen[self.grams]
                 totals[row] = np.count_nonzero(seen)
         return found, totals
 
-    def _codes(self, text: str) -> np.ndarray:
-        points = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
-        one = self.symbols[np.minimum(points, 0xFFFF)]
-        two = one[:-1] << 6 | one[1:]
-        return np.concatenate([one, two, two[:-1] << 6 | one[2:]])
-
 
 def learn_spectrum(landmarks: list[str]) -> Spectrum:
-    """Number the commonest characters of the landmark texts from 1, and list the n-grams found in them."""
-    points = np.frombuffer("".join(landmarks).lower().encode("utf-32-le"), np.uint32)
-    values, counts = np.unique(points[points < 0xFFFF], return_counts=True)
-    symbols = np.full(0x10000, 63, np.int32)
-    common = values[np.lexsort([values, -counts])][: SYMBOLS - 1]
-    symbols[common] = np.arange(1, len(common) + 1)
-    every = Spectrum(symbols, np.arange(1 << 18))
-    held = np.zeros(1 << 18, bool)
+    """The n-grams of the landmark texts."""
+    held = np.zeros(1 << HASH_BITS, bool)
     for text in landmarks:
-        held[every._codes(text)] = True
-    return Spectrum(symbols, np.flatnonzero(held))
+        held[_hashes(text)] = True
+    return Spectrum(np.flatnonzero(held))
 
 
 class LanguageModel(NamedTuple):
@@ -92,7 +90,7 @@ class LanguageModel(NamedTuple):
         names = [self.languages[b] if known else UNKNOWN for b, known in zip(best, lettered)]
         return names, np.where(lettered, chance.max(axis=1), 0.0)
 
-    def kernel(self, texts: list[str], block: int = 512) -> np.ndarray:
+    def kernel(self, texts: list[str], block: int = 128) -> np.ndarray:
         """Kernel values of texts with the landmarks."""
         parts = []
         for at in range(0, len(texts), block):

@@ -37,6 +37,37 @@ def test_language_of_held_out_documents(spark, mid_dir):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_languages_with_thousands_of_characters_are_told_apart():
+    # Two made-up languages that share a script of 3,000 characters, and two with an alphabet.
+    draw = random.Random(5)
+    letters = {"one": range(0x4E00, 0x5998), "two": range(0x4E00, 0x5998), "three": range(0x61, 0x7B), "four": range(0x430, 0x450)}
+    words = {name: ["".join(map(chr, draw.choices(points, k=draw.randint(1, 3)))) for _ in range(1500)] for name, points in letters.items()}
+
+    def texts(count):
+        return [(" ".join(draw.choices(own, k=80)), name) for name, own in words.items() for _ in range(count)]
+
+    model = language.fit_language(*zip(*texts(200)))
+    test = texts(50)
+    found, _ = model.predict([text for text, _ in test])
+    for name in words:
+        assert np.mean([guess == name for guess, (_, own) in zip(found, test) if own == name]) > 0.95
+
+
+def direct_kernel(one, other):
+    """Share of the n-grams that two texts have in common, from sets."""
+    sets = [{text[i : i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)} for text in (one, other)]
+    return len(sets[0] & sets[1]) / np.sqrt(len(sets[0]) * len(sets[1]))
+
+
+def test_kernel_equals_a_comparison_of_sets():
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("abc dé漢字", k=draw.randint(1, 60))) for _ in range(30)]
+    model = language.fit_language(texts, ["x", "y"] * 15, landmarks=15)
+    landmarks = texts[::2] + texts[1::2]
+    expected = [[direct_kernel(text, landmark) for landmark in landmarks] for text in texts]
+    assert np.allclose(model.kernel(texts), expected, atol=0.02)
+
+
 def test_language_of_odd_rows(spark, odd_docs, docs_of):
     known = docs_of([(i, text, lang, "s") for i, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr"), ("x", None)] * 5)])
     model = language.fit_documents(known, Scratch(spark, "test"))
