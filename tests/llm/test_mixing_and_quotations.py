@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from itemweave.llm.mixing import mix_sources, source_rates
@@ -65,3 +67,51 @@ def test_long_threads_and_empty_tables(spark, scratch):
     found = link_quotations(spark.createDataFrame(rows, MESSAGES), scratch).collect()
     assert [(r.conversation_id, r.depth) for r in found] == [(0, i) for i in range(70)]
     assert link_quotations(spark.createDataFrame([], MESSAGES), Scratch(spark, "test")).count() == 0
+
+
+def test_deeper_quotations_tell_equal_replies_apart(spark, scratch):
+    rows = [
+        (1, "a", 1, "ann", "Lunch at noon?"),
+        (2, "a", 2, "bob", "Yes.\n> Lunch at noon?"),
+        (3, "a", 3, "cat", "Is it raining?"),
+        (4, "a", 4, "dan", "Yes.\n> Is it raining?"),
+        (5, "a", 5, "eve", "Great.\n> Yes.\n>> Lunch at noon?"),
+        (6, "a", 6, "fay", "Which one?\n> Yes."),
+    ]
+    found = {r.message_id: r.parent_id for r in link_quotations(spark.createDataFrame(rows, MESSAGES), scratch).collect()}
+    assert found == {1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 4}
+
+
+def direct_parent(stacks, number):
+    """The message replied to, from the rule: nearest level known, deepest match, most text, latest."""
+    mine = stacks[number]
+    for level in range(1, len(mine)):
+        votes = {}
+        for depth, size in ((0, 1), (1, 1), (2, 2), (3, 99)):
+            wanted = mine[level : level + size]
+            earlier = [n for n in range(number) if (stacks[n][:size] == wanted and (size != 2 or len(stacks[n][:2]) == len(wanted)))]
+            if earlier:
+                old = votes.get(earlier[-1], (0, 0))
+                votes[earlier[-1]] = (max(old[0], depth), old[1] + sum(map(len, wanted)) + (2 * (len(wanted) - 1) if depth == 3 else 0))
+        if votes:
+            return max(votes, key=lambda n: (*votes[n], n))
+    return None
+
+
+def test_random_threads_with_repeated_replies_follow_the_rule(spark):
+    draw = random.Random(12)
+    stacks = []  # what each message says, then what it quotes, level by level
+    for _ in range(300):
+        quoted = draw.choice(stacks)[: draw.randint(1, 4)] if stacks and draw.random() < 0.8 else []
+        stacks.append([draw.choice(["yes", "no", "maybe", "thanks", f"is it {draw.randrange(30)}?"]), *quoted])
+    texts = ["\n".join("> " * level + line for level, line in enumerate(stack)) for stack in stacks]
+    rows = [(i, None, i // 3, "x", text) for i, text in enumerate(texts)]
+    found = link_quotations(spark.createDataFrame(rows, MESSAGES).repartition(5), Scratch(spark, "test")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {i: direct_parent(stacks, i) for i in range(300)}
+
+
+def test_quotations_in_long_texts_and_beside_clashing_columns(spark, scratch):
+    long = "\n".join(f"line {i}" for i in range(20_000))
+    rows = [(1, "a", 1, "x", long, "own", 7), (2, "a", 2, "x", "Agreed.\n> " + long.replace("\n", "\n> "), "own", 7), (3, "a", None, "x", "> Agreed.", "own", 7)]
+    found = link_quotations(spark.createDataFrame(rows, MESSAGES + ", lines string, level int"), scratch).collect()
+    assert {r.message_id: (r.parent_id, r.text[:7]) for r in found} == {1: (None, "line 0\n"), 2: (1, "Agreed."), 3: (None, "")}
