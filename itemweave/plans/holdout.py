@@ -137,18 +137,19 @@ def holdout_scores(spark: SparkSession, data_dir: str, job: str, cfg: LshConfig,
 
 def run_holdout_job(spark: SparkSession, data_dir: str, cfg: LshConfig, method: str = "lsh",
                     job: str = "holdout", log_partitioning: bool = True,
-                    results_dir: str | None = None, repartitions: str = "spark_choice") -> DataFrame:
+                    results_dir: str | None = None, repartitions: str = "spark_choice",
+                    predictions: str = "predictions") -> DataFrame:
     """The deploy job: predictions CSV, one run-log row, and the predictions read back.
 
-    Both go to ``results_dir`` (default: the run's own folder). Runs that share one
-    overwrite its predictions and add to its run log.
+    Both go to ``results_dir`` (default: the run's own folder). Runs that share one add
+    to its run log, and overwrite its predictions unless they name folders of their own.
 
     The elapsed time covers graph building, prediction and scoring; the
     predictions are computed once (by the CSV write) and scored from the file.
     """
     split = new_split(spark, data_dir, job, seed=cfg.seed)
     results = results_dir or split.folder
-    written, record = _logged_run(spark, split, tables.table_path(data_dir, "movie_ratings"), cfg, method, results)
+    written, record = _logged_run(spark, split, tables.table_path(data_dir, "movie_ratings"), cfg, method, results, predictions)
     schema = files.RUN_LOG if log_partitioning else files.RUN_LOG_LOCAL
     _append_record(spark, record | {"repartitions": repartitions}, f"{results}/run_log", schema)
     return written
@@ -160,14 +161,14 @@ def _append_record(spark: SparkSession, record: dict, path: str, schema: T.Struc
 
 
 def _logged_run(spark: SparkSession, split: Split, input_path: str, cfg: LshConfig, method: str,
-                results: str) -> tuple[DataFrame, dict]:
+                results: str, predictions: str = "predictions") -> tuple[DataFrame, dict]:
     """Build the graph, write the predictions to ``results``; returns them read back, and the run's log record."""
     start = time.time()
     graph = build_graph(spark, split, cfg, method)
     rows = Observation()
     scored = score(split, graph, cfg.default_rating, cfg.top_k is not None).observe(
         rows, F.count("*").alias("test_rows"), F.count_if("is_fallback").alias("fallback_rows"))
-    path = files.write_predictions(scored, f"{results}/predictions", input_path)
+    path = files.write_predictions(scored, f"{results}/{predictions}", input_path)
     written = files.read_predictions(spark, path)
     metrics = predict.error_metrics(written).first()
     elapsed = time.time() - start

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemweave.config import LshConfig, min_cosine
-from itemweave.operators import graph_updates, predict, similarity, trials
-from itemweave.plans import backtest, feed, graph_store, graphs, holdout, ratings, tuning
+from itemweave.functions import text
+from itemweave.operators import cleaning, graph_updates, predict, similarity, trials
+from itemweave.plans import backtest, datasets, feed, graph_store, graphs, holdout, ratings, tuning
 from itemweave.sources import files, folder_lists, tables, trial_store
 from itemweave.streaming import feed_stream
 
@@ -256,3 +257,19 @@ def test_backtest_ranks_equal_lists_made_by_hand(spark, tmp_path):
         top = [m for m in order if m not in seen[user] - {movie}][:10]
         assert found[user].popular_rank == (top.index(movie) + 1 if movie in top else None)
     assert any(r.neighbor_rank for r in found.values())
+
+
+def test_each_data_set_keeps_its_predictions(spark, tmp_path):
+    draw = random.Random(5)
+    folders = [_ratings_folder(spark, tmp_path / name, [(u, m, 4.0) for u in range(size) for m in draw.sample(range(1, 20), 6)])
+               for name, size in (("first", 30), ("second", 60))]
+    log = datasets.evaluate_datasets(spark, folders, repeats=1, results_dir=str(tmp_path / "results")).collect()
+    sizes = [files.read_predictions(spark, str(next((tmp_path / "results" / "predictions" / name).iterdir()))).count() for name in ("first", "second")]
+    assert len(log) == 2 and 0 < sizes[0] < sizes[1]
+
+
+def test_rating_columns_are_selected_and_stamps_written(spark):
+    source = spark.createDataFrame([("7", 3, "4.5", "2026-01-02 03:04:05", "x")], "who string, what int, stars string, at string, more string")
+    (row,) = cleaning.select_ratings(source, "who", "what", "stars", "at").withColumn("stamp", text.format_run_stamp(F.col("rated_at"))).collect()
+    assert (row.user_id, row.movie_id, row.rating, row.stamp) == (7, 3, 4.5, "20260102_030405")
+    assert cleaning.select_ratings(source, "who", "what", "stars").columns == ["user_id", "movie_id", "rating"]
