@@ -167,7 +167,8 @@ def near_vectors(
 
     # Large groups are cut into blocks, and each cell compares two blocks.
     sizes = merged.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    bundles = merged.count() // BUNDLE + 1
+    # Several bundles for each partition, so that small groups spread over all tasks.
+    bundles = max(merged.count() // BUNDLE + 1, 4 * int(scratch.spark.conf.get("spark.sql.shuffle.partitions")))
     members = (
         classes.join(merged, classes["id"] == merged["node"])
         .join(sizes, "component")
