@@ -36,17 +36,28 @@ def target_evidence(targets: DataFrame, graph: DataFrame, train: DataFrame) -> D
     )
 
 
-def history_evidence(targets: DataFrame, graph: DataFrame, train: DataFrame) -> DataFrame:
+# Training ratings of one user that meet all of that user's targets under one join key.
+RATINGS_PER_KEY = 1000
+
+
+def history_evidence(targets: DataFrame, graph: DataFrame, train: DataFrame,
+                     ratings_per_key: int = RATINGS_PER_KEY) -> DataFrame:
     """The rows of :func:`target_evidence` for graphs without a neighbour cap.
 
     Each target meets its own user's training ratings first, and the graph is
     only looked up for those pairs. A popular movie's whole neighbour list is
-    thus never crossed with all its targets.
+    thus never crossed with all its targets. The ratings of users with more than
+    ``ratings_per_key`` are split by a hash of the movie, and their targets
+    repeated for each part.
     """
-    t = targets.select("user_id", F.col("movie_id").alias("target_id"))
-    h = train.select("user_id", F.col("movie_id").alias("neighbor_id"), F.col("rating").alias("neighbor_rating"))
+    active = train.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(ratings_per_key)).alias("parts")).where(F.col("parts") > 1)
+    parts = F.coalesce("parts", F.lit(1))
+    t = targets.select("user_id", F.col("movie_id").alias("target_id")).join(active, "user_id", "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    h = train.select("user_id", F.col("movie_id").alias("neighbor_id"), F.col("rating").alias("neighbor_rating")).join(
+        active, "user_id", "left").withColumn("part", F.pmod(F.xxhash64("neighbor_id"), parts))
     g = graph.select(F.col("movie_id").alias("target_id"), "neighbor_id", "cosine_sim")
-    return t.join(h, "user_id").join(g, ["target_id", "neighbor_id"]).select(
+    return t.join(h, ["user_id", "part"]).join(g, ["target_id", "neighbor_id"]).select(
         "user_id", "target_id", "neighbor_id", "cosine_sim", "neighbor_rating"
     )
 

@@ -96,7 +96,9 @@ def test_both_ways_to_find_evidence_agree(spark):
     graph = [(a, b, draw.random()) for a in range(30) for b in range(30) if a != b and (0 in (a, b) or draw.random() < 0.3)]
     frames = (spark.createDataFrame(targets, "user_id long, movie_id long"), spark.createDataFrame(graph, "movie_id long, neighbor_id long, cosine_sim double"),
               spark.createDataFrame(train, "user_id long, movie_id long, rating double"))
-    assert sorted(predict.history_evidence(*frames).collect()) == sorted(predict.target_evidence(*frames).collect())
+    expected = sorted(predict.target_evidence(*frames).collect())
+    assert sorted(predict.history_evidence(*frames).collect()) == expected
+    assert sorted(predict.history_evidence(*frames, ratings_per_key=2).collect()) == expected
     whole, split = (predict.recommend_top_n(frames[2], frames[1], 5, raters_per_key=n) for n in (1000, 7))
     assert sorted((r.user_id, r.rank, r.movie_id, r.evidence) for r in split.collect()) == sorted(
         (r.user_id, r.rank, r.movie_id, r.evidence) for r in whole.collect())
@@ -111,6 +113,10 @@ def test_tuned_graph_uses_the_best_stored_trial(spark, small_dir):
     graph = graphs.tuned_graph(spark, small_dir)
     best = trials.best_trial(tables.search_trials(spark, small_dir), "hpc")
     assert {r.config_key for r in graph.select("config_key").distinct().collect()} <= {best["config_key"]}
+    clean = holdout.clean_input(spark, small_dir)
+    exact = {(r.movie_i, r.movie_j): r.cosine_sim for r in similarity.exact_item_pairs(clean, best["threshold"]).collect()}
+    found = {(r.movie_id, r.neighbor_id): r.cosine_sim for r in graph.collect()}
+    assert found and all(math.isclose(exact[min(pair), max(pair)], cosine) for pair, cosine in found.items())
 
 
 def _ratings_folder(spark, path, rows):
