@@ -175,7 +175,8 @@ def lsh_pair_cosines(ratings: DataFrame, buckets: DataFrame,
     """Colliding pairs with a shared rater, with exact cosine and distance (not yet thresholded).
 
     Each rating carries its movie's signature into the co-rating join, and
-    the collision test drops non-colliding pairs before they are summed.
+    the collision test drops non-colliding pairs before they are summed. Where
+    blocks of movie pairs are summed without a shuffle, it follows the sums.
     """
     tables = buckets.select("table_no").distinct().count()
     packed = sign_signatures(buckets, tables)
@@ -186,6 +187,11 @@ def lsh_pair_cosines(ratings: DataFrame, buckets: DataFrame,
     else:
         collide = F.arrays_overlap(F.col("sig_i"), F.col("sig_j"))
         sigs = signatures(buckets)
+    if groups := sim.movie_groups(ratings):
+        pairs = sim.pair_cosines(sim.block_dots(ratings, groups), sim.item_norms(ratings))
+        for side in "ij":
+            pairs = pairs.join(F.broadcast(sigs.select(F.col("movie_id").alias(f"movie_{side}"), F.col("sig").alias(f"sig_{side}"))), f"movie_{side}")
+        return pairs.where(collide).select("movie_i", "movie_j", "cosine_sim", "distance")
     dots = sim.pair_dots(ratings.join(sigs, "movie_id"), user_block, collide=collide, carry=("sig",))
     return sim.pair_cosines(dots, sim.item_norms(ratings))
 

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from itemweave.operators import similarity
+from itemweave.operators import lsh, similarity
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,15 @@ def test_many_co_rating_rows_are_summed_without_a_shuffle(ratings, monkeypatch):
     assert "SortMergeJoin" in text.getvalue() and "Exchange" not in text.getvalue()
 
 
+def test_lsh_finds_the_same_pairs_in_blocks(ratings, monkeypatch):
+    for bucket_length in (0.1, 2.0):
+        buckets = lsh.lsh_item_buckets(ratings.dropna(), bucket_length, 1, 42)
+        expected = sorted(lsh.lsh_item_pairs(ratings, buckets, 1.2).collect())
+        with monkeypatch.context() as m:
+            m.setattr(similarity, "movie_groups", lambda _: 2)
+            assert expected and sorted(lsh.lsh_item_pairs(ratings, buckets, 1.2).collect()) == expected
+
+
 def test_only_many_co_rating_rows_need_groups(ratings):
     assert similarity.movie_groups(ratings) == 0
     assert similarity.movie_groups(ratings, shuffled_rows=10) == 1
