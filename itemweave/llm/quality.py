@@ -3,12 +3,16 @@
 A document's score is linear in features of its text. The weights are learned
 from preference pairs, one good and one poor document each: the better one's
 score should be higher, with logistic loss on the difference of their features.
-The cut between good and poor is the score quantile that matches the share of
-poor documents among the labelled ones.
+All labelled documents take part. They are dealt into blocks by a hash, and each
+good document of a block is compared with each poor one, so that work grows with
+the number of documents and not with its square. The cut between good and poor is
+the score quantile that matches the share of poor documents among the labelled ones.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemweave.llm.store import Scratch, in_share, read_table
+from itemweave.llm.store import Scratch, read_table
 
-#: Labelled documents used for fitting, at most: those with the smallest hash of their doc_id.
-MAX_LABELLED = 20_000
-#: Preference pairs drawn from them.
-PAIRS = 100_000
+#: Labelled documents that are compared with each other, about.
+BLOCK = 1000
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _GROUPS = [
@@ -67,59 +69,83 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip((features @ self.weights - self.cut) / self.scale, -500, 500)))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-4, steps: int = 30) -> QualityModel:
-    """Learn scores from preference pairs by Newton steps on the logistic loss.
+def _pair_sums(features: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number of preference pairs, slope and curvature of their logistic loss, in one array."""
+    better, worse = features[good], features[~good]
+    doubt = 1 / (1 + np.exp(np.clip((better @ weights)[:, None] - worse @ weights, -500, 500)))
+    bend = doubt * (1 - doubt)
+    slope = doubt.sum(1) @ better - doubt.sum(0) @ worse
+    mixed = better.T @ bend @ worse
+    curve = (better.T * bend.sum(1)) @ better + (worse.T * bend.sum(0)) @ worse - mixed - mixed.T
+    return np.concatenate([[doubt.size], slope, curve.ravel()])
 
-    With no good or no poor document there is nothing to prefer: every text is then
-    scored as the one kind present (good if there are no labels at all).
+
+def fit_ranking(blocks: DataFrame, penalty: float = 1e-4, steps: int = 30) -> np.ndarray:
+    """Learn the weights from all preference pairs within ``blocks`` by Newton steps, one pass over them each.
+
+    A block has ``features``, one array per document, and ``good``.
     """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    weights = np.zeros(features.shape[1])
-    if not len(better) or not len(worse):
-        return QualityModel(weights, -1.0 if not len(worse) else 1.0, 1.0)
-    draw = np.random.default_rng(7)
-    gap = features[draw.choice(better, pairs)] - features[draw.choice(worse, pairs)]
+    size = len(text_features(""))
+    weights = np.zeros(size)
     for _ in range(steps):
-        doubt = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-        slope = gap.T @ doubt / pairs - penalty * weights
-        curve = (gap * (doubt * (1 - doubt))[:, None]).T @ gap / pairs + penalty * np.eye(len(weights))
-        move = np.linalg.solve(curve, slope)
+
+        def sums(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+            total = np.zeros(1 + size + size * size)
+            for batch in batches:
+                for features, good in zip(batch["features"], batch["good"]):
+                    total += _pair_sums(np.stack(features), np.asarray(good, bool), weights)
+            yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+
+        found = blocks.mapInPandas(sums, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+        total = found.sort_values("place")["value"].to_numpy()
+        if not len(total) or not total[0]:
+            break
+        slope, curve = total[1 : size + 1] / total[0], total[size + 1 :].reshape(size, size) / total[0]
+        move = np.linalg.solve(curve + penalty * np.eye(size), slope - penalty * weights)
         weights = weights + move
         if np.abs(move).max() < 1e-6:
             break
-    scores = features @ weights
-    return QualityModel(weights, float(np.quantile(scores, np.mean(~good), method="midpoint")), max(float(scores.std()) / 4, 1e-9))
+    return weights
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, scratch: Scratch, max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Fit on the texts of labelled documents: ``labels`` has doc_id and quality (1 good, 0 poor).
+def fit_quality(docs: DataFrame, labels: DataFrame, scratch: Scratch, block: int = BLOCK) -> QualityModel:
+    """Fit on the texts of all labelled documents: ``labels`` has doc_id and quality (1 good, 0 poor).
 
-    Rows without a label or a doc_id are passed over. At most ``max_labelled`` are used.
+    Rows without a label or a doc_id are passed over. With no good or no poor document
+    there is nothing to prefer: every text is then scored as the one kind present (good
+    if there are no labels at all).
     """
-    # Written first, so that Spark knows that it is small and does not shuffle the texts to meet it.
-    known = labels.where("doc_id is not null and quality is not null")
-    chosen = scratch.write(
-        known.where(in_share("doc_id", max_labelled, F.lit(known.count())))
-        .groupBy("doc_id")
-        .agg(F.max("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labelled)
-        .toDF("labelled_id", "good"),
-        "labelled",
-    )
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    known = scratch.write(known.toDF("labelled_id", "good"), "labelled")
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_feature_rows(texts)))
 
-    rows = (
-        docs.join(chosen, docs["doc_id"] == chosen["labelled_id"])
-        .select(features(docs["text"]).alias("features"), chosen["good"], chosen["labelled_id"])
-        .toPandas()
-        .sort_values("labelled_id")
+    # Features come before the join, which may shuffle them; whole texts would be larger.
+    described = docs.select(docs["doc_id"], features(docs["text"]).alias("features"))
+    block_no = F.pmod(F.xxhash64("labelled_id"), F.lit(math.ceil(known.count() / block) or 1))
+    blocks = scratch.write(
+        described.join(known, described["doc_id"] == known["labelled_id"])
+        .groupBy(block_no.alias("block"))
+        .agg(F.collect_list(F.struct("features", "good")).alias("rows"))
+        .select(F.col("rows.features").alias("features"), F.col("rows.good").alias("good")),
+        "blocks",
     )
-    table = np.array(rows["features"].tolist()).reshape(len(rows), len(text_features("")))
-    return fit_ranking(table, rows["good"].to_numpy() == 1)
+    counts = blocks.select(F.explode("good").alias("good")).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("poor")).first()
+    if not counts.good or not counts.poor:
+        return QualityModel(np.zeros(len(text_features(""))), -1.0 if not counts.poor else 1.0, 1.0)
+    weights = fit_ranking(blocks)
+
+    @F.pandas_udf("array<double>")
+    def raw_scores(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda each: np.stack(each) @ weights)
+
+    scores = scratch.write(blocks.select(F.explode(raw_scores("features")).alias("score")), "scores")
+    share = (counts.poor - 0.5) / (counts.good + counts.poor)
+    below, spread = scores.agg(F.percentile_approx("score", share, 1_000_000), F.stddev_pop("score")).first()
+    above = scores.where(F.col("score") > below).agg(F.min("score")).first()[0]
+    return QualityModel(weights, (below + (below if above is None else above)) / 2, max(spread / 4, 1e-9))
 
 
 def quality_score(model: QualityModel, text: F.Column) -> F.Column:

@@ -21,6 +21,29 @@ def test_quality_ranks_held_out_labels(spark, mid_dir):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.93
 
 
+def test_quality_learns_from_every_labelled_document(docs_of, spark):
+    # Texts made up for the test. Only one document tells that digits are poor, whatever its id.
+    texts = ["plain words in a row"] * 60 + ["WORDS IN CAPITALS"] * 60
+    rows = [(i, text, "en", "s") for i, text in enumerate(texts)]
+    labels = [(i, int(i < 60)) for i in range(120)]
+    seen = []
+    for extra in range(200, 206):
+        frame = spark.createDataFrame([*labels, (extra, 0)], "doc_id long, quality int")
+        docs = docs_of([*rows, (extra, "12345 67890", "en", "s")])
+        model = quality.fit_quality(docs, frame, Scratch(spark, "test"), block=40)
+        seen.append(model.weights @ quality.text_features("12345 67890") < model.cut)
+    assert all(seen)
+
+
+def test_pair_sums_are_those_of_all_pairs():
+    draw = np.random.default_rng(3)
+    features, good, weights = draw.random((9, 4)), np.arange(9) % 3 == 0, draw.random(4)
+    gaps = np.array([one - other for one in features[good] for other in features[~good]])
+    doubt = 1 / (1 + np.exp(gaps @ weights))
+    expected = [[len(gaps)], gaps.T @ doubt, ((gaps.T * doubt * (1 - doubt)) @ gaps).ravel()]
+    assert np.allclose(quality._pair_sums(features, good, weights), np.concatenate(expected))
+
+
 def test_quality_of_odd_rows(spark, odd_docs, docs_of, scratch):
     labels = spark.createDataFrame([(5, 1, None), (4, 0, 0), (4, 0, 0), (None, 1, 1), (9, None, 1)], "doc_id long, quality int, toxic int")
     model = quality.fit_quality(odd_docs, labels, scratch)
