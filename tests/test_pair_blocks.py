@@ -46,3 +46,17 @@ def test_lsh_finds_the_same_pairs_in_blocks(ratings, monkeypatch):
 def test_only_many_co_rating_rows_need_groups(ratings):
     assert similarity.movie_groups(ratings) == 0
     assert similarity.movie_groups(ratings, shuffled_rows=10) == 1
+
+
+def test_groups_of_a_large_table_are_not_shuffled(spark, tmp_path):
+    path = tmp_path / "large"
+    spark.range(60_000).selectExpr("id % 3000 user_id", "id * 7919 % 1009 movie_id", "id % 10 / 2D + 0.5D rating").coalesce(1).write.parquet(str(path))
+    size = sum(file.stat().st_size for file in path.glob("*.parquet"))
+    spark.conf.set("spark.sql.maxSinglePartitionBytes", str(size // 2))
+    text = io.StringIO()
+    try:
+        with contextlib.redirect_stdout(text):
+            similarity.block_dots(spark.read.parquet(str(path)), 8).explain()
+    finally:
+        spark.conf.unset("spark.sql.maxSinglePartitionBytes")
+    assert "SortMergeJoin" in text.getvalue() and "Exchange" not in text.getvalue()
