@@ -6,7 +6,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from itemweave.config import min_cosine
 from itemweave.operators import lsh, similarity
 
 
@@ -26,6 +28,25 @@ def test_blocks_give_the_sums_of_the_shuffled_pairs(ratings, groups):
     assert expected and sorted(similarity.block_dots(ratings, groups).collect()) == expected
 
 
+def test_each_block_of_pairs_has_a_task_of_its_own(ratings):
+    tasks = similarity.block_dots(ratings, 4).select(F.spark_partition_id().alias("task"), "movie_i", "movie_j").collect()
+    group = {row.movie_id: row.part for row in ratings.dropna().select("movie_id", F.pmod(F.xxhash64("movie_id"), F.lit(4)).alias("part")).distinct().collect()}
+    blocks = {(row.task, *sorted((group[row.movie_i], group[row.movie_j]))) for row in tasks}
+    assert len(blocks) == len({block[0] for block in blocks}) == len({block[1:] for block in blocks}) > 4
+
+
+def test_tasks_leave_out_distant_pairs_only(ratings):
+    near = {row[:2] for row in similarity.exact_item_pairs(ratings, 1.0).collect()}
+    kept = {row[:2] for row in similarity.block_dots(ratings, 3, min_cosine(1.0)).collect()}
+    assert near and near <= kept and len(kept) < similarity.pair_dots(ratings).count()
+
+
+def test_a_few_million_co_rating_rows_already_go_without_a_shuffle(spark):
+    # 60 made-up users with 600 movies each: 10.8 million products.
+    many = spark.range(36_000).selectExpr("id % 60 user_id", "id div 60 movie_id", "1D rating")
+    assert similarity.movie_groups(many) == 1
+
+
 def test_many_co_rating_rows_are_summed_without_a_shuffle(ratings, monkeypatch):
     monkeypatch.setattr(similarity, "movie_groups", lambda _: 3)
     text = io.StringIO()
