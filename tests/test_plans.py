@@ -66,3 +66,10 @@ def test_scans_read_only_needed_columns(spark, small_dir, parts):
 def test_top_k_is_cut_before_its_shuffle(spark, parts):
     text = plan_text(similarity.neighbor_graph(parts["train"], 1.2, 100))
     assert "WindowGroupLimit" in text
+
+
+def test_cleaning_shuffles_plain_rows(parts):
+    # An aggregate ahead of the shuffle would hold every rating of a file split in memory.
+    text = plan_text(parts["clean"])
+    assert "partial_max_by" not in text and text.count("Window (") == 1
+    assert text.count("hashpartitioning(user_id") == 1
