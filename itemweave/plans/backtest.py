@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from itemweave.operators import predict, similarity
 from itemweave.plans.holdout import DEFAULT, build_graph, clean_input, new_split, score, write_edges
-from itemweave.session import run_folder
+from itemweave.session import brief_shuffles, run_folder
 
 TOP_N = 10
 
@@ -18,7 +18,8 @@ def _scored_split(spark: SparkSession, data_dir: str, job: str, threshold: float
     split = new_split(spark, data_dir, job)
     graph = build_graph(spark, split, DEFAULT.with_(threshold=threshold, top_k=top_k), "exact")
     path = f"{split.folder}/scored"
-    score(split, graph).write.mode("overwrite").parquet(path)
+    with brief_shuffles(spark):
+        score(split, graph).write.mode("overwrite").parquet(path)
     return split, spark.read.parquet(path)
 
 
@@ -81,8 +82,9 @@ def next_movie_backtest(spark: SparkSession, data_dir: str, threshold: float = 1
     ranked = clean_input(spark, data_dir).select(
         "user_id", "movie_id", "rating", F.row_number().over(latest).alias("place"),
         F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("ratings"))
-    ranked.select("user_id", "movie_id", "rating", ((F.col("place") == 1) & (F.col("ratings") > 1)).alias("hidden")).write.mode(
-        "overwrite").parquet(f"{folder}/ratings")
+    with brief_shuffles(spark):
+        ranked.select("user_id", "movie_id", "rating", ((F.col("place") == 1) & (F.col("ratings") > 1)).alias("hidden")).write.mode(
+            "overwrite").parquet(f"{folder}/ratings")
     rows = spark.read.parquet(f"{folder}/ratings")
     hidden, train = rows.where("hidden").drop("hidden"), rows.where("not hidden").drop("hidden")
     graph = write_edges(spark, similarity.neighbor_graph(train, threshold, top_k), f"{folder}/edges")

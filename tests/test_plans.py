@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import glob
 import io
 
 import pytest
@@ -73,3 +74,14 @@ def test_cleaning_shuffles_plain_rows(parts):
     text = plan_text(parts["clean"])
     assert "partial_max_by" not in text and text.count("Window (") == 1
     assert text.count("hashpartitioning(user_id") == 1
+
+
+def test_written_split_leaves_no_shuffle_files(spark, small_dir, tmp_path):
+    def shuffled():
+        return set(glob.glob(f"{spark.conf.get('spark.local.dir', '/tmp')}/blockmgr-*/*/shuffle_*.data"))
+
+    clean, before = holdout.clean_input(spark, small_dir), shuffled()
+    split = holdout.write_split(spark, clean, str(tmp_path))
+    assert not shuffled() - before
+    assert split.all_rows.count() == clean.count()
+    assert shuffled() - before, "shuffle files of other queries are left alone"
